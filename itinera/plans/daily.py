@@ -133,3 +133,41 @@ def clean_answers(raw: DataFrame, rules: DataFrame) -> DataFrame:
 
 def load_clean_answers(spark: SparkSession, folder: str) -> DataFrame:
     return clean_answers(read_export(spark, folder, "daily_surveys"), read_table(spark, folder, "trip_overrides"))
+
+
+# ---------------------------------------------------------------- jobs
+
+CONTRACT_COLUMNS = ["trip_id", "user_id", "finished"] + FLAGS + [
+    "nausea", "diarrhea", "cough", "rash", "headache", "pain_joint", "location_swelling",
+    "survey_latitude", "survey_longitude", "temp", "main_weather", "description_weather", "air_quality_main"]
+
+
+def clean_daily_surveys(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Clean daily answer table, written partitioned by month of the answer."""
+    from itinera.session import new_output_dir, use_utc
+    from itinera.sources.sinks import write_table
+    use_utc(spark)
+    answers = load_clean_answers(spark, folder).withColumn("month", F.date_format("finished", "yyyy-MM"))
+    written = write_table(answers, out or new_output_dir(spark, "daily"), partition_by=["month"])
+    return written.select(*CONTRACT_COLUMNS)
+
+
+def weather_first(spark: SparkSession, folder: str) -> DataFrame:
+    from itinera.session import use_utc
+    use_utc(spark)
+    raw = read_export(spark, folder, "daily_surveys")
+    main, description = json_first("context_open_weather_weather")
+    return raw.select("id", main.alias("main_weather"), description.alias("description_weather"))
+
+
+def day_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Position of each answer within its trip and answered days per trip."""
+    from pyspark.sql import Window
+    from itinera.session import use_utc
+    use_utc(spark)
+    answers = load_clean_answers(spark, folder)
+    w = Window.partitionBy("trip_id")
+    return answers.select(
+        "trip_id", "finished",
+        F.row_number().over(w.orderBy("finished", "response_id")).alias("survey_day"),
+        F.count(F.lit(1)).over(w).alias("n_days"))

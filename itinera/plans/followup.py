@@ -43,3 +43,77 @@ def clean_followups(raw: DataFrame, with_symptoms: bool = False) -> DataFrame:
 
 def load_clean_followups(spark: SparkSession, folder: str, with_symptoms: bool = False) -> DataFrame:
     return clean_followups(read_export(spark, folder, "followup_surveys"), with_symptoms)
+
+
+# ---------------------------------------------------------------- jobs
+
+def _utc(spark):
+    from itinera.session import use_utc
+    return use_utc(spark)
+
+
+def clean_followup_surveys(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Clean follow-up table (one row per response id), written as Parquet."""
+    from itinera.session import new_output_dir
+    from itinera.sources.sinks import write_table
+    _utc(spark)
+    return write_table(load_clean_followups(spark, folder), out or new_output_dir(spark, "followups")) \
+        .select(*CLEAN_COLUMNS)
+
+
+def treatment_tags(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    raw = read_export(spark, folder, "followup_surveys")
+    return raw.select("id", tag_keywords("survey_self_treament").alias("self_treament"))
+
+
+def normalize_diagnoses(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    raw = read_export(spark, folder, "followup_surveys")
+    return raw.select("id", diagnosis_of().alias("diagnosis"))
+
+
+def ordered_distinct_text(value: str, order, sep: str = ", "):
+    """Distinct non-null values of a group in order of first appearance, joined;
+    '' when all are null.  An aggregate expression for ``groupBy.agg``."""
+    rows = F.array_sort(F.collect_list(F.struct(*order, F.col(value).alias("_v"))))
+    values = F.filter(F.transform(rows, lambda r: r["_v"]), lambda v: v.isNotNull())
+    return F.array_join(F.array_distinct(values), sep)
+
+
+def followup_diagnosis_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trip the distinct diagnoses of its follow-ups in time order."""
+    _utc(spark)
+    f = load_clean_followups(spark, folder)
+    return f.groupBy("trip_id").agg(
+        ordered_distinct_text("diagnosis", [F.col("finished"), F.col("response_id")]).alias("diagnoses"))
+
+
+def feedback_spacing(spark: SparkSession, folder: str, min_days: int = 5) -> DataFrame:
+    """At most two feedback questionnaires per user, at least ``min_days`` apart.
+
+    Per user in time order a row is dropped when the user's next row is
+    less than ``min_days`` whole days later, and the last row of a user
+    with several rows is dropped (it has no successor).  Of the rest the
+    first two are Feedback I and II.  Users may hold a large share of all
+    rows (tester accounts), so rows are numbered with ``number_within``
+    and the successor is found by a join on (user, position + 1).
+    """
+    from itinera.functions.dates import elapsed_days
+    from itinera.operators.ranking import number_within
+    _utc(spark)
+    f = load_clean_followups(spark, folder).select("response_id", "user_id", "finished")
+    order = [F.col("finished"), F.col("response_id")]
+    day = F.to_date(F.col("finished"))
+    numbered = number_within(f, "user_id", order, day, out="pos")
+    counts = f.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    nxt = numbered.select(F.col("user_id").alias("_u"), (F.col("pos") - 1).alias("_p"),
+                          F.col("finished").alias("next_finished"))
+    paired = numbered.join(nxt, (numbered["user_id"] == nxt["_u"]) & (numbered["pos"] == nxt["_p"]), "left") \
+        .join(counts, "user_id")
+    keep = (F.col("n_rows") == 1) | (
+        F.col("next_finished").isNotNull() & (elapsed_days("next_finished", "finished") >= min_days))
+    kept = paired.where(keep).select("response_id", "user_id", "finished")
+    renumbered = number_within(kept, "user_id", order, F.to_date(F.col("finished")), out="k")
+    label = F.when(F.col("k") == 1, F.lit("Feedback I")).otherwise(F.lit("Feedback II"))
+    return renumbered.where(F.col("k") <= 2).select("response_id", "user_id", "finished", label.alias("feedback"))

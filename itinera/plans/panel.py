@@ -123,3 +123,123 @@ def label_followups(followups: DataFrame, panel: DataFrame) -> DataFrame:
 
 def load_labelled_followups(spark: SparkSession, folder: str) -> DataFrame:
     return label_followups(load_clean_followups(spark, folder), load_panel(spark, folder))
+
+
+# ---------------------------------------------------------------- jobs
+
+def _utc(spark):
+    from itinera.session import use_utc
+    return use_utc(spark)
+
+
+PANEL_COLUMNS = ["trip_id", "user_id", "finished", "answered", "travel_date", "travel_duration", "age", "gender",
+                 "continent_clean", "nausea", "diarrhea"]
+FILL_KEY = ["trip_id", "finished"]
+
+
+def trip_day_panel(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Trip-day panel written partitioned by month of the day's time."""
+    from itinera.session import new_output_dir
+    from itinera.sources.sinks import write_table
+    _utc(spark)
+    panel = load_panel(spark, folder).withColumn("month", F.date_format("finished", "yyyy-MM"))
+    written = write_table(panel, out or new_output_dir(spark, "panel"), partition_by=["month"])
+    return written.select(*PANEL_COLUMNS)
+
+
+def label_followups_job(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    return load_labelled_followups(spark, folder).select(
+        "response_id", "trip_id", "finish_trip_date", "days_after", "follow_up_survey")
+
+
+def keep_answered_trips(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    return keep_answered(load_panel(spark, folder)).select("trip_id", "finished", "answered")
+
+
+FILL_OUTPUT = ["nausea_filled", "diarrhea_filled", "cough_filled", "headache_filled", "rash_filled"]
+
+
+def ffill_bounded_job(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    return forward_filled(load_panel(spark, folder)).select(*FILL_KEY, *FILL_OUTPUT)
+
+
+def bfill_bounded_job(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    return backward_filled(load_panel(spark, folder)).select(*FILL_KEY, *FILL_OUTPUT)
+
+
+def default_fill_job(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    return defaults_filled(load_panel(spark, folder)).select(
+        *FILL_KEY, "nausea_filled", "location_swelling_filled", "body_other_filled", "impact_filled",
+        "rating_day_filled")
+
+
+def fill_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    return context_filled(load_panel(spark, folder)).select(
+        *FILL_KEY, "temp_filled", "humidity_filled", "main_weather_filled", "survey_latitude_filled",
+        "air_quality_main_filled")
+
+
+def fill_panel(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Filled panels with and without GPS context, both written; returns the GPS one.
+
+    The panel is written first: the fills then start from stored files,
+    which cuts the lineage of the cleaning joins.
+    """
+    from itinera.session import new_output_dir
+    from itinera.sources.sinks import write_table
+    _utc(spark)
+    base = out or new_output_dir(spark, "filled")
+    panel = write_table(load_panel(spark, folder), f"{base}/panel")
+    gps, no_gps = filled_panels(panel)
+    write_table(no_gps, f"{base}/no_gps")
+    return write_table(gps, f"{base}/gps")
+
+
+def trip_rates(panel: DataFrame) -> DataFrame:
+    """Per trip: days, unanswered days and response rate."""
+    per_trip = panel.groupBy("trip_id", "user_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(~F.col("answered")).alias("missing"))
+    return per_trip.withColumn("rate", 1 - F.col("missing") / F.col("days"))
+
+
+def response_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Response rate per trip, each user's best rate and number of trips.
+
+    Per-user figures come from a ``groupBy`` on the per-trip table (partial
+    aggregation) joined back, not a window over the user, so a user with
+    very many trips does not sort them all in one task.
+    """
+    _utc(spark)
+    trips = trip_rates(load_panel(spark, folder))
+    users = trips.groupBy("user_id").agg(F.max("rate").alias("best_rate"), F.count(F.lit(1)).alias("n_trips"))
+    return trips.join(users, "user_id").select(
+        "trip_id", "user_id", "days", "missing", "rate", "best_rate", "n_trips")
+
+
+def best_trip_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's trips with the highest response rate (ties all kept)."""
+    _utc(spark)
+    trips = trip_rates(load_panel(spark, folder))
+    best = trips.groupBy("user_id").agg(F.max("rate").alias("_best"))
+    return trips.join(best, "user_id").where(F.col("rate") == F.col("_best")).select("user_id", "trip_id", "rate")
+
+
+def unanswered_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Unanswered panel days ('missing') and answers numbered beyond the
+    planned travel duration ('beyond')."""
+    _utc(spark)
+    trips = load_clean_trips(spark, folder)
+    panel = build_panel(trips, load_clean_answers(spark, folder))
+    planned = trips.select("trip_id", F.col("travel_duration").alias("planned"))
+    numbered = panel.withColumn("_day", F.row_number().over(Window.partitionBy("trip_id").orderBy("finished")))
+    missing = numbered.where(~F.col("answered")).select("trip_id", "finished", F.lit("missing").alias("kind"))
+    beyond = numbered.where(F.col("answered")).join(planned, "trip_id") \
+        .where(F.col("_day") > F.col("planned")).select("trip_id", "finished", F.lit("beyond").alias("kind"))
+    return missing.unionByName(beyond)

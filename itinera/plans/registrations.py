@@ -103,3 +103,150 @@ def blocked_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations removed as developer or review test accounts."""
     raw = read_export(spark, folder, "trip_registrations").select(F.col("id").alias("trip_id"), "user_id")
     return test_account_rows(raw, read_table(spark, folder, "test_accounts")).distinct()
+
+
+# ---------------------------------------------------------------- jobs
+
+def _session(spark: SparkSession) -> SparkSession:
+    from itinera.session import use_utc
+    return use_utc(spark)
+
+
+def clean_registrations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Clean registration table, written as Parquet (one row per trip)."""
+    from itinera.session import new_output_dir
+    from itinera.sources.sinks import write_table
+    _session(spark)
+    return write_table(load_clean_trips(spark, folder), out or new_output_dir(spark, "registrations"))
+
+
+def trip_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """'Trip n' per user by departure date."""
+    _session(spark)
+    return load_clean_trips(spark, folder).select("trip_id", "user_id", "travel_date", "trip_number")
+
+
+def age_group(c: Column | str) -> Column:
+    """Age bins 18-38, 39-59, 60+ (inclusive); under 18 or unknown gives null."""
+    age = F.col(c) if isinstance(c, str) else c
+    return F.when((age >= 18) & (age <= 38), F.lit("18-38")) \
+        .when((age >= 39) & (age <= 59), F.lit("39-59")) \
+        .when(age >= 60, F.lit("60+"))
+
+
+def age_groups(spark: SparkSession, folder: str) -> DataFrame:
+    _session(spark)
+    return load_clean_trips(spark, folder).select("trip_id", "age", age_group("age").alias("age_group"))
+
+
+def country_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Country name and continent of every registration row."""
+    _session(spark)
+    raw = read_export(spark, folder, "trip_registrations").select(
+        "id", country_code("registration_travel_country_identifier").alias("country_iso2c"))
+    return with_country(raw, read_table(spark, folder, "country_codes")) \
+        .select("id", "country_iso2c", "country_clean", "continent_clean")
+
+
+def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Registration country codes without a country entry or a map name."""
+    _session(spark)
+    codes_used = read_export(spark, folder, "trip_registrations") \
+        .select(country_code("registration_travel_country_identifier").alias("country_iso2c")) \
+        .where(F.col("country_iso2c").isNotNull()).distinct()
+    cc = F.broadcast(read_table(spark, folder, "country_codes").select(
+        F.col("iso2").alias("_iso2"), F.col("name")))
+    maps = read_table(spark, folder, "map_names")
+    known = maps.select(F.col("name").alias("_n")).union(maps.select(F.col("map_name").alias("_n"))).distinct()
+    named = codes_used.join(cc, codes_used["country_iso2c"] == cc["_iso2"], "left")
+    named = named.join(F.broadcast(known), named["name"] == known["_n"], "left")
+    reason = F.when(F.col("_iso2").isNull(), F.lit("no_code")).when(F.col("_n").isNull(), F.lit("no_map"))
+    return named.select("country_iso2c", "name", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def travel_purpose_recode(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw purpose answer and its study category for every registration row."""
+    _session(spark)
+    raw = read_export(spark, folder, "trip_registrations")
+    purpose = F.col("registration_travel_travel_purpose")
+    return raw.select(
+        "id", purpose.alias("raw_purpose"), codes.travel_purpose(purpose).alias("travel_purpose"),
+        purpose.isin(codes.TEST_PURPOSES).alias("test_entry"))
+
+
+def chronic_condition(spark: SparkSession, folder: str) -> DataFrame:
+    _session(spark)
+    raw = read_export(spark, folder, "trip_registrations")
+    return raw.select("id", chronic_label(CHRONIC_COLUMNS).alias("health_chronic"))
+
+
+def fix_departure_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Departure times with mistyped years repaired from the registration year."""
+    from itinera.functions.dates import fix_year
+    _session(spark)
+    raw = read_export(spark, folder, "trip_registrations")
+    return raw.select(
+        "id", fix_year(parse_time("registration_travel_travel_date"), parse_time("finished")).alias("travel_date"))
+
+
+def pseudonymize_keys(spark: SparkSession, folder: str, salt: str = "itinera") -> DataFrame:
+    """Salted one-way codes for trip and user ids."""
+    from itinera.functions.ids import pseudonymize
+    _session(spark)
+    raw = read_export(spark, folder, "trip_registrations")
+    return raw.select(pseudonymize("id", salt, "trip_id").alias("trip_hash"),
+                      pseudonymize("user_id", salt, "user_id").alias("user_hash"))
+
+
+def duplicate_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registration row whose trip id occurs on two or more rows."""
+    _session(spark)
+    raw = read_export(spark, folder, "trip_registrations").select("id", "finished")
+    counts = raw.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    return raw.join(counts, "id", "inner").select("id", "finished", "copies")
+
+
+def blocklist_check(spark: SparkSession, folder: str) -> DataFrame:
+    _session(spark)
+    return blocked_trips(spark, folder).select("trip_id", "user_id")
+
+
+def first_batch_filter(cutoff: str = "2024-01-01") -> Column:
+    """Rows of the first load: finished before the cutoff or unknown."""
+    t = parse_time("finished")
+    return t.isNull() | (t < F.lit(cutoff).cast("timestamp"))
+
+
+def merge_registrations(existing: DataFrame, batch: DataFrame, accounts: DataFrame,
+                        countries: DataFrame) -> DataFrame:
+    """Merge a batch of raw registration rows into the clean trip table.
+
+    ``existing`` is the table of parsed submissions kept so far (one per
+    trip).  Per trip id the earliest finished submission over both wins,
+    new trips are inserted; test accounts are removed after the merge and
+    trip numbers recomputed for users whose trips changed.
+    """
+    incoming = one_per_trip(parse_registrations(batch))
+    merged = one_per_trip(existing.unionByName(incoming))
+    kept = exclude_test_accounts(merged, accounts)
+    return with_trip_numbers(with_country(kept, countries)).select(*CLEAN_COLUMNS)
+
+
+def upsert_registrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Load registrations in two batches (before 2024 / from 2024) and merge.
+
+    The first batch is cleaned and written; the second is merged by trip
+    id into it and the merged table written.  The result equals cleaning
+    the whole export at once.
+    """
+    from itinera.session import new_output_dir
+    from itinera.sources.sinks import write_table
+    _session(spark)
+    raw = read_export(spark, folder, "trip_registrations")
+    accounts = read_table(spark, folder, "test_accounts")
+    countries = read_table(spark, folder, "country_codes")
+    base = new_output_dir(spark, "registrations-upsert")
+    first = write_table(one_per_trip(parse_registrations(raw.where(first_batch_filter()))), f"{base}/submissions-1")
+    merged = merge_registrations(first, raw.where(~first_batch_filter()), accounts, countries)
+    written = write_table(merged, f"{base}/trips")
+    return written.select("trip_id", "user_id", "baseline_date", "travel_duration", "trip_number")
