@@ -35,3 +35,29 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column], bucket: Colu
     joined = local.join(offsets, (local[key] == offsets["_k"]) & local[b].eqNullSafe(offsets["_kb"]), "inner")
     return joined.withColumn(out, (F.col("_local") + F.col("_offset")).cast("int")) \
         .drop("_k", "_kb", "_offset", "_local", b)
+
+
+def running_totals(df: DataFrame, order: Sequence[Column], bucket: Column, cols: Sequence[str],
+                   key: Sequence[str] = (), descending: bool = False, prefix: str = "cum_") -> DataFrame:
+    """Inclusive running sums of ``cols`` in ``order`` (within ``key``), exact.
+
+    Rows are summed within (key, bucket) by a window, and each bucket's
+    offset comes from a running sum over the per-bucket aggregate, so no
+    single task sorts all rows of a key.  ``bucket`` must follow ``order``
+    (ascending, or descending with ``descending``).
+    """
+    keys = list(key)
+    b = df.withColumn("_bucket", bucket)
+    per_bucket = b.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(c) for c in cols])
+    border = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    w_off = Window.partitionBy(*keys).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_bucket").alias("_kb"),
+                                *[F.coalesce(F.sum(c).over(w_off), F.lit(0)).alias(f"_off_{c}") for c in cols])
+    w_loc = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.select("*", *[F.sum(c).over(w_loc).alias(f"_loc_{c}") for c in cols])
+    cond = local["_bucket"].eqNullSafe(offsets["_kb"])
+    for k in keys:
+        cond = cond & (local[k] == offsets[f"_k_{k}"])
+    joined = local.join(offsets, cond, "inner")
+    out = joined.select(*df.columns, *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"{prefix}{c}") for c in cols])
+    return out
