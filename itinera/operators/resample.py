@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera.operators.ranking import number_within
@@ -58,13 +58,13 @@ def balance_classes(df: DataFrame, label: str, id_col: str, seed: str = "1234")
     each row floor(M/m) times and the first M mod m rows (by hash order)
     once more.  Adds ``copy`` (0 = original)."""
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_m"))
-    target = sizes.agg(F.max("_m").alias("_M"))
+    sizes = sizes.withColumn("_target", F.max("_m").over(Window.partitionBy()))
     pos = _positions(df, label, id_col, seed, "balance").drop("_size")
-    joined = pos.join(sizes, label).crossJoin(target)
-    copies = F.floor(F.col("_M") / F.col("_m")) + F.when(
-        F.col("_pos") <= F.col("_M") - F.floor(F.col("_M") / F.col("_m")) * F.col("_m"), 1).otherwise(0)
+    joined = pos.join(sizes, label)
+    copies = F.floor(F.col("_target") / F.col("_m")) + F.when(
+        F.col("_pos") <= F.col("_target") - F.floor(F.col("_target") / F.col("_m")) * F.col("_m"), 1).otherwise(0)
     return joined.withColumn("copy", F.explode(F.sequence(F.lit(0), copies.cast("int") - 1))) \
-        .drop("_pos", "_m", "_M")
+        .drop("_pos", "_m", "_target")
 
 
 def fold_count(k: int) -> range:

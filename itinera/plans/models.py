@@ -9,17 +9,18 @@ classifiers fitted and tuned with cross-validation on the folds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from itinera.operators import evaluation, resample
 from itinera.operators.stats import lump_prop
@@ -539,11 +540,6 @@ def random_fourier_features(df: DataFrame, n_in: int, dim: int = 100, gamma: flo
 
     The (dim x n_in) projection is drawn from ``seed`` on the driver (small,
     fixed size) and applied per Arrow batch with numpy in a Pandas UDF."""
-    import numpy as np
-    import pandas as pd
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.sql.functions import pandas_udf
-
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(dim, n_in))
     b = rng.uniform(0.0, 2.0 * np.pi, size=dim)
