@@ -171,3 +171,58 @@ def day_numbers(spark: SparkSession, folder: str) -> DataFrame:
         "trip_id", "finished",
         F.row_number().over(w.orderBy("finished", "response_id")).alias("survey_day"),
         F.count(F.lit(1)).over(w).alias("n_days"))
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Plain SQL over the raw tables (views under their table names, time zone
+# UTC); the tests compare the jobs above with them.
+
+WEATHER_FIRST_SQL = """
+WITH raw AS (
+    SELECT id, trim(context_open_weather_weather) AS w FROM daily_surveys
+    WHERE regexp_matches(coalesce(started, ''), '^\\s*[0-9]{4}-')
+),
+first AS (
+    SELECT id,
+           CASE WHEN w IS NOT NULL AND json_valid(w) AND json_type(w) = 'ARRAY'
+                     AND json_type(w, '$[0]') = 'OBJECT' THEN json_extract(w, '$[0]') END AS o
+    FROM raw
+)
+SELECT id,
+       CASE WHEN o IS NOT NULL THEN lower(coalesce(json_extract_string(o, '$.main'), '')) END AS main_weather,
+       CASE WHEN o IS NOT NULL THEN lower(coalesce(json_extract_string(o, '$.description'), '')) END
+           AS description_weather
+FROM first
+"""
+
+DAY_NUMBERS_SQL = """
+WITH raw AS (
+    SELECT row_number() OVER () AS rid, id, user_id, baseline,
+           try_cast(trim(finished) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS fin
+    FROM daily_surveys
+    WHERE regexp_matches(coalesce(started, ''), '^\\s*[0-9]{4}-')
+),
+rules AS (
+    SELECT rule_no, user_id, try_cast(t_from AS DATE)::TIMESTAMP AS t_from,
+           try_cast(t_to AS DATE)::TIMESTAMP AS t_to, new_trip_id
+    FROM trip_overrides
+),
+matched AS (
+    SELECT raw.*, rules.rule_no, rules.new_trip_id
+    FROM raw LEFT JOIN rules
+      ON rules.user_id = raw.user_id AND (rules.t_from IS NULL OR rules.t_from <= raw.fin) AND rules.t_to >= raw.fin
+    QUALIFY row_number() OVER (PARTITION BY raw.rid ORDER BY rules.rule_no DESC NULLS LAST) = 1
+),
+assigned AS (
+    SELECT id, fin, CASE WHEN rule_no IS NULL THEN baseline ELSE new_trip_id END AS trip_id
+    FROM matched WHERE rule_no IS NULL OR new_trip_id IS NOT NULL
+),
+per_day AS (
+    SELECT * FROM assigned WHERE fin IS NOT NULL AND trip_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trip_id, CAST(fin AS DATE) ORDER BY fin, id) = 1
+)
+SELECT trip_id, fin AS finished,
+       row_number() OVER (PARTITION BY trip_id ORDER BY fin, id) AS survey_day,
+       count(*) OVER (PARTITION BY trip_id) AS n_days
+FROM per_day
+"""

@@ -250,3 +250,99 @@ def upsert_registrations(spark: SparkSession, folder: str) -> DataFrame:
     merged = merge_registrations(first, raw.where(~first_batch_filter()), accounts, countries)
     written = write_table(merged, f"{base}/trips")
     return written.select("trip_id", "user_id", "baseline_date", "travel_duration", "trip_number")
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Plain SQL over the raw tables (registered as views under their table
+# names, time zone UTC); the tests compare the jobs above with them.
+
+_REGISTRATION_ROWS = """
+WITH reg AS (
+    SELECT * FROM trip_registrations
+    WHERE regexp_matches(coalesce(started, ''), '^\\s*[0-9]{4}-')
+)"""
+
+_CLEAN_TRIPS = _REGISTRATION_ROWS + """,
+typed AS (
+    SELECT id, user_id,
+           try_cast(trim(finished) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS baseline_date,
+           try_cast(trim(registration_travel_travel_date) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS travel_date,
+           try_cast(registration_basics_age AS DOUBLE) AS age
+    FROM reg
+),
+one AS (
+    SELECT * FROM typed
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY baseline_date NULLS LAST, user_id, age NULLS FIRST,
+                                                         travel_date NULLS FIRST) = 1
+),
+kept AS (
+    SELECT * FROM one o
+    WHERE NOT EXISTS (SELECT 1 FROM test_accounts a
+                      WHERE a.user_id = o.user_id AND (a.trip_id IS NULL OR a.trip_id = o.id))
+)"""
+
+TRIP_NUMBERS_SQL = _CLEAN_TRIPS + """
+SELECT id AS trip_id, user_id, travel_date,
+       'Trip ' || row_number() OVER (PARTITION BY user_id ORDER BY travel_date NULLS LAST, id) AS trip_number
+FROM kept
+"""
+
+AGE_GROUPS_SQL = _CLEAN_TRIPS + """
+SELECT id AS trip_id, age,
+       CASE WHEN age >= 18 AND age <= 38 THEN '18-38'
+            WHEN age >= 39 AND age <= 59 THEN '39-59'
+            WHEN age >= 60 THEN '60+' END AS age_group
+FROM kept
+"""
+
+DUPLICATE_REGISTRATIONS_SQL = _REGISTRATION_ROWS + """
+SELECT id, finished, copies
+FROM (SELECT id, finished, count(*) OVER (PARTITION BY id) AS copies FROM reg)
+WHERE copies > 1
+"""
+
+CHRONIC_CONDITION_SQL = _REGISTRATION_ROWS + """,
+marks AS (
+    SELECT id, registration_health_chronics_0 IS NOT NULL AS c0,
+           (registration_health_chronics_1 IS NOT NULL)::INT AS c1,
+           (registration_health_chronics_2 IS NOT NULL)::INT AS c2,
+           (registration_health_chronics_3 IS NOT NULL)::INT AS c3,
+           (registration_health_chronics_4 IS NOT NULL)::INT AS c4
+    FROM reg
+)
+SELECT id,
+       CASE WHEN c0 THEN 'None'
+            WHEN c1 + c2 + c3 + c4 = 1 THEN
+                 CASE WHEN c1 = 1 THEN 'High blood pressure' WHEN c2 = 1 THEN 'Diabetes'
+                      WHEN c3 = 1 THEN 'Heart diseases' ELSE 'Immunosuppression' END
+            ELSE 'Multiple' END AS health_chronic
+FROM marks
+"""
+
+COUNTRY_LOOKUP_SQL = _REGISTRATION_ROWS + """,
+coded AS (SELECT id, upper(trim(registration_travel_country_identifier)) AS code FROM reg)
+SELECT r.id, r.code AS country_iso2c, c.name AS country_clean,
+       CASE r.code WHEN 'AFRICA' THEN 'Africa' WHEN 'AMERICAS' THEN 'Americas'
+                   WHEN 'ASIA' THEN 'Asia' WHEN 'EU' THEN 'Europe'
+                   ELSE CASE WHEN c.continent IN ('North America', 'South America') THEN 'Americas'
+                             ELSE c.continent END END AS continent_clean
+FROM coded r LEFT JOIN country_codes c ON c.iso2 = r.code
+"""
+
+BLOCKLIST_CHECK_SQL = _REGISTRATION_ROWS + """
+SELECT DISTINCT r.id AS trip_id, r.user_id
+FROM reg r JOIN test_accounts a ON a.user_id = r.user_id AND (a.trip_id IS NULL OR a.trip_id = r.id)
+"""
+
+FIX_DEPARTURE_YEAR_SQL = _REGISTRATION_ROWS + """,
+typed AS (
+    SELECT id,
+           try_cast(trim(finished) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS b,
+           try_cast(trim(registration_travel_travel_date) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS t
+    FROM reg
+)
+SELECT id,
+       CASE WHEN (year(t) < 2022 OR year(t) > 2025) AND b IS NOT NULL THEN t + to_years(year(b) - year(t))
+            ELSE t END AS travel_date
+FROM typed
+"""

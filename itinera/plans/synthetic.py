@@ -112,3 +112,41 @@ def synthetic_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality_report(real_x, syn_x, ["age", "sequence_length"],
                           ["gender", "country_clean", "health_chronic", "smoking_status", "travel_purpose",
                            "weekday", *SEQ_FLAGS])
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Plain SQL over the tables (views under their table names); the tests
+# compare the jobs above with them.
+
+SERIES_COMPARE_SQL = """
+WITH per_day AS (
+    SELECT day,
+           count(*) FILTER (WHERE gastro_any = 'Yes') AS gastro_any,
+           count(*) FILTER (WHERE respi_any = 'Yes') AS respi_any,
+           count(*) FILTER (WHERE skin_any = 'Yes') AS skin_any,
+           count(*) FILTER (WHERE body_any = 'Yes') AS body_any,
+           count(*) FILTER (WHERE joint_any = 'Yes') AS joint_any
+    FROM synthetic_days GROUP BY day
+)
+SELECT 'synthetic' AS series, day, gastro_any, respi_any, skin_any, body_any, joint_any,
+       CASE WHEN count(*) OVER w = 7 THEN avg(gastro_any) OVER w END AS gastro_any_mean7,
+       CASE WHEN count(*) OVER w = 7 THEN avg(body_any) OVER w END AS body_any_mean7
+FROM per_day
+WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+SEQUENCE_CONTRACT_CHECK_SQL = """
+SELECT DISTINCT seq_id, 'repeated_day' AS violation FROM (
+    SELECT seq_id FROM synthetic_days WHERE seq_id IS NOT NULL GROUP BY seq_id, day HAVING count(*) > 1)
+UNION ALL
+SELECT seq_id, 'context_varies:' || col AS violation FROM (
+    SELECT seq_id, unnest(['age', 'gender', 'country_clean', 'health_chronic', 'smoking_status',
+                           'travel_purpose']) AS col,
+           unnest([count(DISTINCT age), count(DISTINCT gender), count(DISTINCT country_clean),
+                   count(DISTINCT health_chronic), count(DISTINCT smoking_status),
+                   count(DISTINCT travel_purpose)]) AS n
+    FROM synthetic_days WHERE seq_id IS NOT NULL GROUP BY seq_id)
+WHERE n > 1
+UNION ALL
+SELECT NULL AS seq_id, 'null_key' AS violation FROM synthetic_days WHERE seq_id IS NULL
+"""
