@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from itinera.operators.attach import attach_row
 from itinera.operators.ranking import running_totals
 
 SCORE_BUCKETS = 1024
@@ -74,13 +75,13 @@ def roc_curve(df: DataFrame, label: str, score: str, positive: str = "Yes") -> D
     counts = score_counts(df, label, score, positive)
     cum = running_totals(counts, [F.col("score").desc()], _bucket(True), ["pos", "neg"], descending=True)
     totals = counts.agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
-    points = cum.crossJoin(totals).select(
+    points = attach_row(cum, totals).select(
         F.col("score").alias("threshold"),
         _ratio(F.col("cum_neg"), F.col("_N")).alias("fpr"),
         _ratio(F.col("cum_pos"), F.col("_P")).alias("tpr"))
     origin = df.sparkSession.createDataFrame([(math.inf, 0.0, 0.0)], "threshold double, fpr double, tpr double")
     area = auc_by(counts)
-    return points.unionByName(origin).crossJoin(area)
+    return attach_row(points.unionByName(origin), area)
 
 
 def poisson_one(u: Column) -> Column:

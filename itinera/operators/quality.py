@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from itinera.operators.attach import attach_row
+
 
 def profile(df: DataFrame, table: str) -> DataFrame:
     """Per column: type, rows, non-null values and distinct non-null values.
@@ -25,7 +27,7 @@ def profile(df: DataFrame, table: str) -> DataFrame:
     per_col = per_value.groupBy("column_name").agg(
         F.sum("_n").alias("non_null"), F.count(F.lit(1)).alias("distinct"))
     names = df.sparkSession.createDataFrame([(c, types[c]) for c in cols], "column_name string, data_type string")
-    return names.join(per_col, "column_name", "left").crossJoin(rows).select(
+    return attach_row(names.join(per_col, "column_name", "left"), rows).select(
         F.lit(table).alias("table_name"), "column_name", "data_type", "rows",
         F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
         F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from itinera.operators import evaluation, resample
+from itinera.operators.attach import attach_row
 from itinera.operators.stats import lump_prop
 from itinera.plans.cohort import indicators, select_cohort
 from itinera.plans.daily import load_clean_answers
@@ -150,7 +151,9 @@ def model_specs(n_features: int | None = None) -> dict:
     return specs
 
 
-AUC = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
+def auc_evaluator() -> BinaryClassificationEvaluator:
+    """Area under the ROC curve of the raw prediction (built when a session runs)."""
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC")
 
 
 def n_features(train: DataFrame) -> int:
@@ -168,7 +171,7 @@ def cross_validate(train: DataFrame, name: str, normalize: bool = True, balance:
         data = resample.balance_classes(train, OUTCOME, "trip_id")
     pipe = Pipeline(stages=[*scaling_stages(normalize), est])
     pgrid = grid
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=pgrid, evaluator=AUC, foldCol="fold",
+    cv = CrossValidator(estimator=pipe, estimatorParamMaps=pgrid, evaluator=auc_evaluator(), foldCol="fold",
                         numFolds=FOLDS, parallelism=parallelism, seed=1234)
     model = cv.fit(data)
     rows = []
@@ -196,7 +199,7 @@ def fit_summary(spark, folder, name: str, normalize: bool = True, balance: bool
     metrics = evaluation.confusion(s, OUTCOME, "predicted").select("accuracy")
     auc = evaluation.auc_by(evaluation.score_counts(s.where(F.col("score").isNotNull()), OUTCOME, "score"))
     best = table.orderBy(F.col("mean_auc").desc()).limit(1)
-    return best.crossJoin(metrics).crossJoin(auc.withColumnRenamed("auc", "test_auc"))
+    return attach_row(attach_row(best, metrics), auc.withColumnRenamed("auc", "test_auc"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -335,7 +338,7 @@ def final_test_metric(spark: SparkSession, folder: str) -> DataFrame:
     s = scored(model.bestModel, test)
     acc = evaluation.confusion(s, OUTCOME, "predicted").select("accuracy")
     auc = evaluation.auc_by(evaluation.score_counts(s, OUTCOME, "score"))
-    return acc.crossJoin(auc).select(F.lit(name).alias("model"), F.lit(score).alias("cv_auc"), "accuracy", "auc")
+    return attach_row(acc, auc).select(F.lit(name).alias("model"), F.lit(score).alias("cv_auc"), "accuracy", "auc")
 
 
 # ---------------------------------------------------------------- resampled fits
@@ -527,10 +530,11 @@ def model_compare(spark: SparkSession, folder: str, band: float = 0.006, iterati
         .withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1)))) \
         .withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "iteration", "draw"), F.lit(FOLDS)).cast("int"))
     means = draws.join(F.broadcast(diffs), "fold").groupBy("iteration").agg(F.avg("diff").alias("m"))
-    share = means.agg(F.avg((F.abs(F.col("m")) <= band).cast("double")).alias("share_within_band"))
+    share = means.agg(F.avg((F.abs(F.col("m")) <= band).cast("double"))).first()[0]
     return diffs.agg(F.avg("diff").alias("mean_diff"), F.stddev_samp("diff").alias("sd_diff"),
-                     F.count("diff").alias("folds")).crossJoin(share) \
-        .select(F.lit("logistic_regression - decision_tree").alias("comparison"), "*")
+                     F.count("diff").alias("folds")) \
+        .select(F.lit("logistic_regression - decision_tree").alias("comparison"), "*",
+                F.lit(share).cast("double").alias("share_within_band"))
 
 
 def random_fourier_features(df: DataFrame, n_in: int, dim: int = 100, gamma: float = 0.1, seed: int = 1234,
