@@ -243,3 +243,119 @@ def unanswered_days(spark: SparkSession, folder: str) -> DataFrame:
     beyond = numbered.where(F.col("answered")).join(planned, "trip_id") \
         .where(F.col("_day") > F.col("planned")).select("trip_id", "finished", F.lit("beyond").alias("kind"))
     return missing.unionByName(beyond)
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Plain SQL over the raw tables (views under their table names, time zone
+# UTC); the tests compare the jobs above with them.
+
+_PANEL_ROWS = """
+WITH reg AS (
+    SELECT * FROM trip_registrations
+    WHERE regexp_matches(coalesce(started, ''), '^\\s*[0-9]{4}-')
+),
+typed_trips AS (
+    SELECT r.id, r.user_id,
+           try_cast(trim(r.finished) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS baseline_date,
+           try_cast(trim(r.registration_travel_travel_date) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS travel_date,
+           try_cast(r.registration_travel_travel_duration AS DOUBLE) AS travel_duration,
+           try_cast(r.registration_basics_age AS DOUBLE) AS age,
+           CASE try_cast(r.registration_basics_gender AS DOUBLE)
+                WHEN 0 THEN 'Male' WHEN 1 THEN 'Female' WHEN 2 THEN 'Other' END AS gender,
+           CASE upper(trim(r.registration_travel_country_identifier))
+                WHEN 'AFRICA' THEN 'Africa' WHEN 'AMERICAS' THEN 'Americas' WHEN 'ASIA' THEN 'Asia'
+                WHEN 'EU' THEN 'Europe'
+                ELSE CASE WHEN c.continent IN ('North America', 'South America') THEN 'Americas'
+                          ELSE c.continent END END AS continent_clean
+    FROM reg r LEFT JOIN country_codes c ON c.iso2 = upper(trim(r.registration_travel_country_identifier))
+),
+one_trip AS (
+    SELECT * FROM typed_trips
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY baseline_date NULLS LAST, user_id, age NULLS FIRST,
+                                                         gender NULLS FIRST, travel_date NULLS FIRST) = 1
+),
+trips AS (
+    SELECT id AS trip_id, user_id, baseline_date, travel_duration, age, gender, continent_clean,
+           CASE WHEN (year(travel_date) < 2022 OR year(travel_date) > 2025) AND baseline_date IS NOT NULL
+                THEN travel_date + to_years(year(baseline_date) - year(travel_date))
+                ELSE travel_date END AS travel_date
+    FROM one_trip o
+    WHERE NOT EXISTS (SELECT 1 FROM test_accounts a
+                      WHERE a.user_id = o.user_id AND (a.trip_id IS NULL OR a.trip_id = o.id))
+),
+raw AS (
+    SELECT row_number() OVER () AS rid, id, user_id, baseline,
+           try_cast(trim(finished) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS fin,
+           CASE WHEN coalesce(survey_gastro_skip <> 'true', TRUE) THEN coalesce(survey_gastro_gastro_0, '0')
+                ELSE survey_gastro_gastro_0 END AS nausea_code,
+           CASE WHEN coalesce(survey_gastro_skip <> 'true', TRUE) THEN coalesce(survey_gastro_gastro_3, '0')
+                ELSE survey_gastro_gastro_3 END AS diarrhea_code
+    FROM daily_surveys
+    WHERE regexp_matches(coalesce(started, ''), '^\\s*[0-9]{4}-')
+),
+rules AS (
+    SELECT rule_no, user_id, try_cast(t_from AS DATE)::TIMESTAMP AS t_from,
+           try_cast(t_to AS DATE)::TIMESTAMP AS t_to, new_trip_id
+    FROM trip_overrides
+),
+matched AS (
+    SELECT raw.*, rules.rule_no, rules.new_trip_id
+    FROM raw LEFT JOIN rules
+      ON rules.user_id = raw.user_id AND (rules.t_from IS NULL OR rules.t_from <= raw.fin) AND rules.t_to >= raw.fin
+    QUALIFY row_number() OVER (PARTITION BY raw.rid ORDER BY rules.rule_no DESC NULLS LAST) = 1
+),
+answers AS (
+    SELECT CASE WHEN rule_no IS NULL THEN baseline ELSE new_trip_id END AS trip_id, user_id, fin AS finished,
+           id, nausea_code, diarrhea_code
+    FROM matched
+    WHERE (rule_no IS NULL OR new_trip_id IS NOT NULL)
+      AND fin IS NOT NULL AND (CASE WHEN rule_no IS NULL THEN baseline ELSE new_trip_id END) IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trip_id, CAST(fin AS DATE) ORDER BY fin, id) = 1
+),
+labelled AS (
+    SELECT trip_id, user_id, finished,
+           CASE try_cast(nausea_code AS DOUBLE) WHEN 0 THEN 'none' WHEN 1 THEN 'mild' WHEN 2 THEN 'moderate'
+                WHEN 3 THEN 'bad' WHEN 4 THEN 'very bad' WHEN 5 THEN 'medical' END AS nausea,
+           CASE try_cast(diarrhea_code AS DOUBLE) WHEN 0 THEN 'none' WHEN 1 THEN 'mild' WHEN 2 THEN 'moderate'
+                WHEN 3 THEN 'bad' WHEN 4 THEN 'very bad' WHEN 5 THEN 'medical' END AS diarrhea
+    FROM answers
+),
+answered AS (
+    SELECT t.trip_id, t.user_id, a.finished, TRUE AS answered, t.travel_date, t.age, t.gender,
+           t.continent_clean, a.nausea, a.diarrhea
+    FROM labelled a JOIN trips t ON a.trip_id = t.trip_id AND a.user_id = t.user_id
+),
+calendar AS (
+    SELECT trip_id, user_id, travel_date + to_days(i) AS finished, FALSE AS answered, travel_date, age, gender,
+           continent_clean, NULL AS nausea, NULL AS diarrhea
+    FROM (SELECT *, unnest(generate_series(0, CAST(floor(travel_duration) AS BIGINT) - 1)) AS i
+          FROM trips WHERE travel_date IS NOT NULL AND floor(travel_duration) >= 1)
+),
+both_rows AS (
+    SELECT * FROM answered
+    UNION ALL
+    SELECT c.* FROM calendar c
+    WHERE NOT EXISTS (SELECT 1 FROM answered a
+                      WHERE a.trip_id = c.trip_id AND CAST(a.finished AS DATE) = CAST(c.finished AS DATE))
+),
+panel AS (
+    SELECT trip_id, user_id, finished, answered, travel_date,
+           CAST(count(*) OVER (PARTITION BY trip_id) AS INTEGER) AS travel_duration,
+           age, gender, continent_clean, nausea, diarrhea
+    FROM both_rows WHERE finished >= travel_date
+)"""
+
+TRIP_DAY_PANEL_SQL = _PANEL_ROWS + """
+SELECT * FROM panel
+"""
+
+RESPONSE_RATES_SQL = _PANEL_ROWS + """,
+per_trip AS (
+    SELECT trip_id, user_id, count(*) AS days, count(*) FILTER (WHERE NOT answered) AS missing
+    FROM panel GROUP BY trip_id, user_id
+)
+SELECT trip_id, user_id, days, missing, 1 - missing / days AS rate,
+       max(1 - missing / days) OVER (PARTITION BY user_id) AS best_rate,
+       count(*) OVER (PARTITION BY user_id) AS n_trips
+FROM per_trip
+"""
