@@ -4,23 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the smallest by ``order`` (then by every column).
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                  tiebreak_all: bool = False) -> DataFrame:
+    """One row per key: the smallest by ``order``.
 
-    Written as ``min(struct(order..., row))`` in a ``groupBy`` so the choice is
-    deterministic and partially aggregated before the shuffle: a key with
-    millions of rows (a tester resubmitting) is reduced map-side instead of
-    landing in one task.
+    Written as a ``row_number() == 1`` filter over the key.  Spark plans it
+    as a group limit applied inside every partition before the shuffle and
+    again after it, so a key with millions of rows (a tester resubmitting,
+    a file loaded many times) is cut to one row per partition map-side, as
+    partial aggregation would; and columns that later steps do not use are
+    pruned from the scan and the parse.
+
+    Rows equal in ``order`` must be interchangeable (copies) unless
+    ``tiebreak_all`` is set, which orders them by every column (nulls
+    first) so the choice is deterministic.
     """
-    cols = [c for c in df.columns]
-    sort_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    packed = F.struct(*sort_fields, F.struct(*[F.col(c) for c in cols]).alias("_row"))
-    best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    extra = [F.col(c).asc_nulls_first() for c in df.columns] if tiebreak_all else []
+    w = Window.partitionBy(*keys).orderBy(*order, *extra)
+    return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
 
 def nulls_last(c: Column) -> list[Column]:

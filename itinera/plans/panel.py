@@ -89,17 +89,29 @@ def context_filled(panel: DataFrame) -> DataFrame:
 ZERO_WHEN_MISSING = ["rain_1h_filled", "snow_1h_filled", "wind_gust_filled"]
 
 
-def filled_panels(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(with GPS context, without GPS context) filled panels of answered trips.
+def filled_table(panel: DataFrame) -> DataFrame:
+    """Answered trips with every fill applied (only the filled columns kept).
 
     Symptoms: bounded forward then backward fill, then base levels.
-    Context: split fill.  The GPS panel keeps trips with any air quality
-    value and reads missing rain, snow and gusts as 0.
+    Context and trip constants: split fill.
     """
     answered = keep_answered(panel)
     filled = fill_split(defaults_filled(answered), CONTEXT_COLUMNS + TRIP_COLUMNS)
     drop_raw = SYMPTOM_FILL_COLUMNS + CONTEXT_COLUMNS + TRIP_COLUMNS + daily.FLAGS
-    filled = filled.drop(*drop_raw)
+    return filled.drop(*drop_raw)
+
+
+def filled_panels(panel: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(with GPS context, without GPS context) filled panels of answered trips.
+
+    The GPS panel keeps trips with any air quality value and reads missing
+    rain, snow and gusts as 0.
+    """
+    return split_by_context(filled_table(panel))
+
+
+def split_by_context(filled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(GPS, no-GPS) panels from the output of ``filled_table``."""
     context_names = [f"{c}_filled" for c in CONTEXT_COLUMNS]
     no_gps = filled.drop(*context_names)
     gps = filled.withColumn(
@@ -188,15 +200,17 @@ def fill_split_job(spark: SparkSession, folder: str) -> DataFrame:
 def fill_panel(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Filled panels with and without GPS context, both written; returns the GPS one.
 
-    The panel is written first: the fills then start from stored files,
-    which cuts the lineage of the cleaning joins.
+    The panel is written first, so the fills start from stored files (the
+    lineage of the cleaning joins is cut); the filled table is written once
+    and both outputs are selections of it, so the fills run once.
     """
     from itinera.session import new_output_dir
     from itinera.sources.sinks import write_table
     _utc(spark)
     base = out or new_output_dir(spark, "filled")
     panel = write_table(load_panel(spark, folder), f"{base}/panel")
-    gps, no_gps = filled_panels(panel)
+    filled = write_table(filled_table(panel), f"{base}/filled")
+    gps, no_gps = split_by_context(filled)
     write_table(no_gps, f"{base}/no_gps")
     return write_table(gps, f"{base}/gps")
 

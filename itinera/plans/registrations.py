@@ -67,7 +67,7 @@ def parse_registrations(raw: DataFrame) -> DataFrame:
 
 def one_per_trip(parsed: DataFrame) -> DataFrame:
     """Per trip id the submission with the earliest finished time (null last)."""
-    return first_per_key(parsed, ["trip_id"], nulls_last(F.col("baseline_date")))
+    return first_per_key(parsed, ["trip_id"], nulls_last(F.col("baseline_date")), tiebreak_all=True)
 
 
 def with_trip_numbers(trips: DataFrame) -> DataFrame:

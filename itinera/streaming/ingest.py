@@ -76,7 +76,7 @@ def counts_view(spark: SparkSession, table_dir: str) -> DataFrame:
     log = _read_log(spark, count_log(table_dir))
     if log is None:
         raise FileNotFoundError(f"no counts written under {table_dir}")
-    newest = first_per_key(log, ["day"], [-F.col("batch")])
+    newest = first_per_key(log, ["day"], [-F.col("batch")], tiebreak_all=True)
     return newest.select(*COUNT_COLUMNS)
 
 
