@@ -373,3 +373,47 @@ SELECT trip_id, user_id, days, missing, 1 - missing / days AS rate,
        count(*) OVER (PARTITION BY user_id) AS n_trips
 FROM per_trip
 """
+
+# Follow-up labels stated as a scan over each trip's follow-ups in time
+# order, carrying which labels are already used.
+LABEL_FOLLOWUPS_SQL = _PANEL_ROWS.replace("WITH reg AS", "WITH RECURSIVE reg AS", 1) + """,
+fu AS (
+    SELECT id AS response_id, baseline AS trip_id,
+           try_cast(trim(finished) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS fin
+    FROM followup_surveys
+    WHERE regexp_matches(coalesce(started, ''), '^\\s*[0-9]{4}-')
+),
+one_fu AS (
+    SELECT * FROM fu WHERE fin IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY fin) = 1
+),
+ends AS (SELECT trip_id, max(finished) AS finish_trip_date FROM panel GROUP BY trip_id),
+fu_rows AS (
+    SELECT f.response_id, f.trip_id, e.finish_trip_date,
+           CAST(floor((epoch_us(f.fin) - epoch_us(e.finish_trip_date)) / 86400000000.0) AS INTEGER) AS days_after,
+           row_number() OVER (PARTITION BY f.trip_id ORDER BY f.fin, f.response_id) AS i
+    FROM one_fu f LEFT JOIN ends e ON e.trip_id = f.trip_id
+),
+scan(trip_id, i, label, used1, used2) AS (
+    SELECT trip_id, i, label, label = 'Follow-up 1', label = 'Follow-up 2'
+    FROM (SELECT trip_id, i,
+                 CASE WHEN days_after BETWEEN 4 AND 21 THEN 'Follow-up 1'
+                      WHEN days_after > 21 AND days_after <= 45 THEN 'Follow-up 2'
+                      WHEN abs(days_after - 7) < abs(days_after - 30) THEN 'Follow-up 1'
+                      ELSE 'Follow-up 2' END AS label
+          FROM fu_rows WHERE i = 1)
+    UNION ALL
+    SELECT trip_id, i, label, used1 OR label = 'Follow-up 1', used2 OR label = 'Follow-up 2'
+    FROM (SELECT r.trip_id, r.i, s.used1, s.used2,
+                 CASE WHEN r.days_after BETWEEN 4 AND 21 THEN
+                           CASE WHEN s.used1 THEN 'Duplicate' ELSE 'Follow-up 1' END
+                      WHEN r.days_after > 21 AND r.days_after <= 45 THEN
+                           CASE WHEN s.used2 THEN 'Duplicate' ELSE 'Follow-up 2' END
+                      WHEN s.used1 OR s.used2 THEN 'Duplicate'
+                      WHEN abs(r.days_after - 7) < abs(r.days_after - 30) THEN 'Follow-up 1'
+                      ELSE 'Follow-up 2' END AS label
+          FROM scan s JOIN fu_rows r ON r.trip_id = s.trip_id AND r.i = s.i + 1)
+)
+SELECT r.response_id, r.trip_id, r.finish_trip_date, r.days_after, s.label AS follow_up_survey
+FROM fu_rows r JOIN scan s ON s.trip_id = r.trip_id AND s.i = r.i
+"""
