@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from itinera.functions import codes
 from itinera.functions.dates import parse_date, parse_time
-from itinera.functions.text import DIAGNOSIS_COLUMNS, concat_present, normalize_terms, tag_keywords
+from itinera.functions.text import (DIAGNOSIS_COLUMNS, DIAGNOSIS_TERMS, TREATMENT_KEYWORDS, UNKNOWN_DIAGNOSIS,
+                                    concat_present, normalize_terms, tag_keywords)
 from itinera.operators.dedup import first_per_key
 from itinera.plans.daily import symptom_columns
 from itinera.sources.raw import read_export
@@ -117,3 +118,56 @@ def feedback_spacing(spark: SparkSession, folder: str, min_days: int = 5) -> Dat
     renumbered = number_within(kept, "user_id", order, F.to_date(F.col("finished")), out="k")
     label = F.when(F.col("k") == 1, F.lit("Feedback I")).otherwise(F.lit("Feedback II"))
     return renumbered.where(F.col("k") <= 2).select("response_id", "user_id", "finished", label.alias("feedback"))
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Plain SQL over the raw tables (views under their table names, time zone
+# UTC); the tests compare the jobs above with it.  The keyword lists and
+# the term map are spliced in from the same constants the job uses.
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _treatment_sql(text: str) -> str:
+    hits = []
+    for label, words in TREATMENT_KEYWORDS:
+        cond = " OR ".join(f"contains(lower({text}), {_quote(w)})" for w in words)
+        hits.append(f"CASE WHEN {cond} THEN {_quote(label)} END")
+    joined = f"concat_ws(', ', {', '.join(hits)})"
+    return f"CASE WHEN coalesce({joined}, '') = '' THEN 'None' ELSE {joined} END"
+
+
+def _term_sql(term: str) -> str:
+    cases = " ".join(f"WHEN {_quote(k)} THEN {_quote(v)}" for k, v in DIAGNOSIS_TERMS.items())
+    return f"CASE {term} {cases} ELSE {term} END"
+
+
+CLEAN_FOLLOWUP_SURVEYS_SQL = f"""
+WITH raw AS (
+    SELECT *, try_cast(trim(finished) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS fin
+    FROM followup_surveys
+    WHERE regexp_matches(coalesce(started, ''), '^\\s*[0-9]{{4}}-')
+),
+one AS (
+    SELECT * FROM raw WHERE fin IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fin) = 1
+),
+terms AS (
+    SELECT *,
+           list_distinct(list_transform(
+               string_split(concat_ws(', ', {', '.join(DIAGNOSIS_COLUMNS)}), ','),
+               lambda t: {_term_sql("replace(trim(t), 'TRUE:', '')")})) AS dx,
+           coalesce({' OR '.join(f'{c} IS NOT NULL' for c in DIAGNOSIS_COLUMNS)}, FALSE) AS answered
+    FROM one
+)
+SELECT id AS response_id, baseline AS trip_id, user_id, fin AS finished,
+       CASE survey_consulted_doctor WHEN 'true' THEN 'Yes' WHEN 'false' THEN 'No' END AS consulted_doctor,
+       {_treatment_sql("survey_self_treament")} AS self_treament,
+       CASE WHEN answered THEN nullif(array_to_string(list_sort(
+           CASE WHEN len(dx) = 1 THEN dx ELSE list_filter(dx, lambda t: t <> {_quote(UNKNOWN_DIAGNOSIS)}) END), ', '), '')
+       END AS diagnosis,
+       CAST(try_cast(trim(survey_diagnosed_infection_diagnosis_date) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE)
+           AS diagnosis_date
+FROM terms
+"""
