@@ -346,3 +346,71 @@ SELECT id,
             ELSE t END AS travel_date
 FROM typed
 """
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _purpose_sql(p: str) -> str:
+    """Purpose category in SQL, from the same code table and text rules."""
+    coded = " ".join(f"WHEN {p} = {_quote(k)} THEN {_quote(v)}" for k, v in codes.PURPOSE_CODES.items())
+    texts = " ".join(f"WHEN {p} IN ({', '.join(_quote(t) for t in values)}) THEN {_quote(label)}"
+                     for label, values in codes.PURPOSE_TEXT_RULES)
+    return f"CASE WHEN {p} IS NULL THEN NULL {coded} {texts} ELSE {p} END"
+
+
+def _label_sql(text: str, mapping: dict) -> str:
+    cases = " ".join(f"WHEN {float(k)} THEN {_quote(v)}" for k, v in mapping.items())
+    return f"CASE try_cast({text} AS DOUBLE) {cases} END"
+
+
+CLEAN_REGISTRATIONS_SQL = _REGISTRATION_ROWS + f""",
+parsed AS (
+    SELECT r.id AS trip_id, r.user_id,
+           try_cast(trim(r.finished) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS baseline_date,
+           try_cast(r.registration_basics_age AS DOUBLE) AS age,
+           {_label_sql("r.registration_basics_gender", codes.GENDER)} AS gender,
+           upper(trim(r.registration_travel_country_identifier)) AS country_iso2c,
+           {_purpose_sql("r.registration_travel_travel_purpose")} AS travel_purpose,
+           try_cast(trim(r.registration_travel_travel_date) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS travel_date,
+           try_cast(r.registration_travel_travel_duration AS DOUBLE) AS travel_duration,
+           {_label_sql("r.registration_health_smoking", codes.SMOKING)} AS smoking_status,
+           CASE WHEN r.registration_health_chronics_0 IS NOT NULL THEN 'None'
+                WHEN (r.registration_health_chronics_1 IS NOT NULL)::INT + (r.registration_health_chronics_2 IS NOT NULL)::INT
+                     + (r.registration_health_chronics_3 IS NOT NULL)::INT
+                     + (r.registration_health_chronics_4 IS NOT NULL)::INT = 1 THEN
+                     CASE WHEN r.registration_health_chronics_1 IS NOT NULL THEN 'High blood pressure'
+                          WHEN r.registration_health_chronics_2 IS NOT NULL THEN 'Diabetes'
+                          WHEN r.registration_health_chronics_3 IS NOT NULL THEN 'Heart diseases'
+                          ELSE 'Immunosuppression' END
+                ELSE 'Multiple' END AS health_chronic,
+           try_cast(r.latitude AS DOUBLE) AS latitude,
+           try_cast(r.longitude AS DOUBLE) AS longitude
+    FROM reg r
+),
+one AS (
+    SELECT * FROM parsed
+    QUALIFY row_number() OVER (
+        PARTITION BY trip_id
+        ORDER BY baseline_date NULLS LAST, user_id NULLS FIRST, age NULLS FIRST, gender NULLS FIRST,
+                 country_iso2c NULLS FIRST, travel_purpose NULLS FIRST, travel_date NULLS FIRST,
+                 travel_duration NULLS FIRST, smoking_status NULLS FIRST, health_chronic NULLS FIRST,
+                 latitude NULLS FIRST, longitude NULLS FIRST) = 1
+),
+kept AS (
+    SELECT * FROM one o
+    WHERE NOT EXISTS (SELECT 1 FROM test_accounts a
+                      WHERE a.user_id = o.user_id AND (a.trip_id IS NULL OR a.trip_id = o.trip_id))
+)
+SELECT k.trip_id, k.user_id, k.baseline_date, k.age, k.gender, k.country_iso2c, c.name AS country_clean,
+       CASE k.country_iso2c WHEN 'AFRICA' THEN 'Africa' WHEN 'AMERICAS' THEN 'Americas'
+                            WHEN 'ASIA' THEN 'Asia' WHEN 'EU' THEN 'Europe'
+                            ELSE CASE WHEN c.continent IN ('North America', 'South America') THEN 'Americas'
+                                      ELSE c.continent END END AS continent_clean,
+       k.travel_purpose, k.travel_date, k.travel_duration, k.smoking_status, k.health_chronic,
+       k.latitude, k.longitude,
+       'Trip ' || row_number() OVER (PARTITION BY k.user_id ORDER BY k.travel_date NULLS LAST, k.trip_id)
+           AS trip_number
+FROM kept k LEFT JOIN country_codes c ON c.iso2 = k.country_iso2c
+"""
