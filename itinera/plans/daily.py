@@ -226,3 +226,76 @@ SELECT trip_id, fin AS finished,
        count(*) OVER (PARTITION BY trip_id) AS n_days
 FROM per_day
 """
+
+
+def _item_sql(skip: str, rawname: str) -> str:
+    """Numeric value of one item in SQL: empty items of answered sections are 0."""
+    text = f"CASE WHEN coalesce({skip} <> 'true', TRUE) THEN coalesce({rawname}, '0') ELSE {rawname} END"
+    if rawname == "survey_body_other":
+        return f"CASE WHEN ({text}) IS NULL THEN NULL WHEN ({text}) = '0' THEN 0.0 ELSE 1.0 END"
+    return f"try_cast({text} AS DOUBLE)"
+
+
+def _labels_sql(value: str, mapping: dict) -> str:
+    cases = " ".join(f"WHEN {float(k)} THEN '{v}'" for k, v in mapping.items())
+    return f"CASE {value} {cases} END"
+
+
+def _daily_select_sql() -> str:
+    parts = []
+    for sec, (skip, pairs) in SECTIONS.items():
+        zero = " AND ".join(f"coalesce({_item_sql(skip, r)} = 0, FALSE)" for r, _ in pairs)
+        parts.append(f"CASE WHEN {zero} THEN 'No' ELSE 'Yes' END AS {FLAG_NAMES[sec]}")
+    items = {clean: (skip, r) for skip, pairs in SECTIONS.values() for r, clean in pairs}
+    for clean in ["nausea", "diarrhea", "cough", "rash", "headache", "pain_joint"]:
+        parts.append(f"{_labels_sql(_item_sql(*items[clean]), codes.SEVERITY)} AS {clean}")
+    marks = [f"({p} IS NOT NULL)::INT" for p in POINT_COLUMNS]
+    one = " ".join(f"WHEN {p} IS NOT NULL THEN '{j}'" for p, j in zip(POINT_COLUMNS, JOINTS))
+    parts.append(f"CASE {' + '.join(marks)} WHEN 0 THEN 'None' WHEN 1 THEN CASE {one} END ELSE 'Multiple' END"
+                 " AS location_swelling")
+    return ",\n           ".join(parts)
+
+
+CLEAN_DAILY_SURVEYS_SQL = f"""
+WITH raw AS (
+    SELECT row_number() OVER () AS rid, *,
+           try_cast(trim(finished) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS fin,
+           trim(context_open_weather_weather) AS w
+    FROM daily_surveys
+    WHERE regexp_matches(coalesce(started, ''), '^\\s*[0-9]{{4}}-')
+),
+rules AS (
+    SELECT rule_no, user_id AS rule_user, try_cast(t_from AS DATE)::TIMESTAMP AS t_from,
+           try_cast(t_to AS DATE)::TIMESTAMP AS t_to, new_trip_id
+    FROM trip_overrides
+),
+matched AS (
+    SELECT raw.*, rules.rule_no, rules.new_trip_id
+    FROM raw LEFT JOIN rules
+      ON rules.rule_user = raw.user_id AND (rules.t_from IS NULL OR rules.t_from <= raw.fin) AND rules.t_to >= raw.fin
+    QUALIFY row_number() OVER (PARTITION BY raw.rid ORDER BY rules.rule_no DESC NULLS LAST) = 1
+),
+assigned AS (
+    SELECT *, CASE WHEN rule_no IS NULL THEN baseline ELSE new_trip_id END AS trip_id
+    FROM matched WHERE rule_no IS NULL OR new_trip_id IS NOT NULL
+),
+per_day AS (
+    SELECT *,
+           CASE WHEN w IS NOT NULL AND json_valid(w) AND json_type(w) = 'ARRAY'
+                     AND json_type(w, '$[0]') = 'OBJECT' THEN json_extract(w, '$[0]') END AS first_weather
+    FROM assigned WHERE fin IS NOT NULL AND trip_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trip_id, CAST(fin AS DATE) ORDER BY fin, id) = 1
+)
+SELECT trip_id, user_id, fin AS finished,
+           {_daily_select_sql()},
+       try_cast(latitude AS DOUBLE) AS survey_latitude,
+       try_cast(longitude AS DOUBLE) AS survey_longitude,
+       try_cast(context_open_weather_temp AS DOUBLE) AS temp,
+       CASE WHEN first_weather IS NOT NULL
+            THEN lower(coalesce(json_extract_string(first_weather, '$.main'), '')) END AS main_weather,
+       CASE WHEN first_weather IS NOT NULL
+            THEN lower(coalesce(json_extract_string(first_weather, '$.description'), '')) END AS description_weather,
+       {_labels_sql("try_cast(context_open_weather_air_quality_main_aqi AS DOUBLE)", codes.AIR_QUALITY)}
+           AS air_quality_main
+FROM per_day
+"""
