@@ -417,3 +417,26 @@ scan(trip_id, i, label, used1, used2) AS (
 SELECT r.response_id, r.trip_id, r.finish_trip_date, r.days_after, s.label AS follow_up_survey
 FROM fu_rows r JOIN scan s ON s.trip_id = r.trip_id AND s.i = r.i
 """
+
+KEEP_ANSWERED_TRIPS_SQL = _PANEL_ROWS + """
+SELECT trip_id, finished, answered FROM panel
+WHERE trip_id IN (SELECT trip_id FROM panel WHERE answered)
+"""
+
+UNANSWERED_DAYS_SQL = _PANEL_ROWS + """,
+numbered AS (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY finished) AS day_no FROM panel)
+SELECT trip_id, finished, 'missing' AS kind FROM numbered WHERE NOT answered
+UNION ALL
+SELECT n.trip_id, n.finished, 'beyond' AS kind
+FROM numbered n JOIN trips t ON t.trip_id = n.trip_id
+WHERE n.answered AND n.day_no > t.travel_duration
+"""
+
+BEST_TRIP_PER_USER_SQL = _PANEL_ROWS + """,
+rates AS (
+    SELECT trip_id, user_id, 1 - count(*) FILTER (WHERE NOT answered) / count(*) AS rate
+    FROM panel GROUP BY trip_id, user_id
+)
+SELECT user_id, trip_id, rate FROM rates
+QUALIFY rate = max(rate) OVER (PARTITION BY user_id)
+"""
