@@ -137,7 +137,7 @@ def load_clean_answers(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-CONTRACT_COLUMNS = ["trip_id", "user_id", "finished"] + FLAGS + [
+CLEAN_TABLE_COLUMNS = ["trip_id", "user_id", "finished"] + FLAGS + [
     "nausea", "diarrhea", "cough", "rash", "headache", "pain_joint", "location_swelling",
     "survey_latitude", "survey_longitude", "temp", "main_weather", "description_weather", "air_quality_main"]
 
@@ -149,7 +149,7 @@ def clean_daily_surveys(spark: SparkSession, folder: str, out: str | None = None
     use_utc(spark)
     answers = load_clean_answers(spark, folder).withColumn("month", F.date_format("finished", "yyyy-MM"))
     written = write_table(answers, out or new_output_dir(spark, "daily"), partition_by=["month"])
-    return written.select(*CONTRACT_COLUMNS)
+    return written.select(*CLEAN_TABLE_COLUMNS)
 
 
 def weather_first(spark: SparkSession, folder: str) -> DataFrame:
