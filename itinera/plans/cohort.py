@@ -183,3 +183,99 @@ def participant_summary(spark: SparkSession, folder: str) -> DataFrame:
     people = trips.join(best, "trip_id", "inner")
     return summary_table(people, "continent_clean", ["age", "travel_duration"],
                          ["gender", "smoking_status", "health_chronic", "travel_purpose"])
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Plain SQL over the raw tables (views under their table names, time zone
+# UTC), composed from the SQL statements of the cleaning jobs; the tests
+# compare the jobs above with them.
+
+def _binary_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} IN ('None', 'none', 'No') THEN 0 ELSE 1 END"
+
+
+def _any_sql(cols: list[str]) -> str:
+    return " OR ".join(f"coalesce({_binary_sql(c)} = 1, FALSE)" for c in cols)
+
+
+def _cohort_rows_sql() -> str:
+    from itinera.plans.daily import clean_daily_sql
+    from itinera.plans.registrations import CLEAN_REGISTRATIONS_SQL
+    symptoms = ", ".join(f"a.{c}" for c in SYMPTOMS)
+    return f"""
+WITH clean_trips AS ({CLEAN_REGISTRATIONS_SQL}),
+trips AS (
+    SELECT *, CASE WHEN (year(travel_date) < 2022 OR year(travel_date) > 2025) AND baseline_date IS NOT NULL
+                   THEN travel_date + to_years(year(baseline_date) - year(travel_date))
+                   ELSE travel_date END AS departure
+    FROM clean_trips
+),
+clean_answers AS ({clean_daily_sql(SYMPTOMS)}),
+answered AS (
+    SELECT t.trip_id, a.finished, t.departure, t.baseline_date, t.age, t.gender, t.travel_purpose,
+           t.continent_clean, t.country_clean, {symptoms}
+    FROM clean_answers a JOIN trips t ON a.trip_id = t.trip_id AND a.user_id = t.user_id
+),
+calendar AS (
+    SELECT trip_id, departure + to_days(i) AS finished, departure
+    FROM (SELECT trip_id, departure, unnest(generate_series(0, CAST(floor(travel_duration) AS BIGINT) - 1)) AS i
+          FROM trips WHERE departure IS NOT NULL AND floor(travel_duration) >= 1)
+),
+panel_rows AS (
+    SELECT trip_id, finished, departure FROM answered
+    UNION ALL
+    SELECT c.trip_id, c.finished, c.departure FROM calendar c
+    WHERE NOT EXISTS (SELECT 1 FROM answered a
+                      WHERE a.trip_id = c.trip_id AND CAST(a.finished AS DATE) = CAST(c.finished AS DATE))
+),
+days AS (SELECT trip_id, count(*) AS n FROM panel_rows WHERE finished >= departure GROUP BY trip_id),
+cohort AS (
+    SELECT a.*, CAST(d.n AS INTEGER) AS travel_duration
+    FROM answered a JOIN days d ON d.trip_id = a.trip_id
+    WHERE a.finished >= a.departure AND a.baseline_date >= TIMESTAMP '2022-04-01' AND a.age > 17
+      AND d.n > 1 AND a.travel_purpose <> 'Refugee/Ukraine'
+),
+indicators AS (
+    SELECT trip_id, travel_purpose, continent_clean, country_clean, gender,
+           count(*) FILTER (WHERE {_any_sql(SYMPTOMS)}) AS overall,
+           {", ".join(f"count(*) FILTER (WHERE {_any_sql(cols)}) AS {g}" for g, cols in GROUPS.items())},
+           {", ".join(f"count(*) FILTER (WHERE {_binary_sql(c)} = 1) AS {c}" for c in SYMPTOMS)},
+           count(*) AS survey_day
+    FROM cohort GROUP BY trip_id, travel_purpose, continent_clean, country_clean, gender
+)"""
+
+
+COHORT_SELECT_SQL = _cohort_rows_sql() + """
+SELECT trip_id, finished, age, travel_duration, travel_purpose FROM cohort
+"""
+
+SYMPTOM_INDICATORS_SQL = _cohort_rows_sql() + """
+SELECT * FROM indicators
+"""
+
+COUNTRY_SYMPTOM_RATES_SQL = _cohort_rows_sql() + """,
+rates AS (
+    SELECT country_clean,
+           100.0 * avg((gastrointestinal > 0)::DOUBLE) AS gastrointestinal_percentage,
+           100.0 * avg((respiratory > 0)::DOUBLE) AS respiratory_percentage,
+           100.0 * avg((dermatologic > 0)::DOUBLE) AS skin_percentage,
+           100.0 * avg((general > 0)::DOUBLE) AS general_percentage,
+           count(*) FILTER (WHERE gastrointestinal > 0) AS gastrointestinal_count,
+           count(*) FILTER (WHERE respiratory > 0) AS respiratory_count,
+           count(*) FILTER (WHERE dermatologic > 0) AS skin_count,
+           count(*) FILTER (WHERE general > 0) AS general_count
+    FROM indicators GROUP BY country_clean
+)
+SELECT r.country_clean, coalesce(m.map_name, r.country_clean) AS map_name,
+       gastrointestinal_percentage, respiratory_percentage, skin_percentage, general_percentage,
+       gastrointestinal_count, respiratory_count, skin_count, general_count
+FROM rates r LEFT JOIN map_names m ON m.name = r.country_clean
+"""
+
+PURPOSE_SHARES_SQL = _cohort_rows_sql() + """,
+counts AS (SELECT continent_clean, travel_purpose, count(*) AS n FROM indicators GROUP BY continent_clean, travel_purpose)
+SELECT continent_clean, travel_purpose, n,
+       100.0 * n / sum(n) OVER (PARTITION BY continent_clean) AS share_in_continent,
+       100.0 * n / sum(n) OVER () AS share_total
+FROM counts
+"""

@@ -241,14 +241,15 @@ def _labels_sql(value: str, mapping: dict) -> str:
     return f"CASE {value} {cases} END"
 
 
-def _daily_select_sql() -> str:
+def _daily_select_sql(labels: list[str]) -> str:
     parts = []
     for sec, (skip, pairs) in SECTIONS.items():
         zero = " AND ".join(f"coalesce({_item_sql(skip, r)} = 0, FALSE)" for r, _ in pairs)
         parts.append(f"CASE WHEN {zero} THEN 'No' ELSE 'Yes' END AS {FLAG_NAMES[sec]}")
     items = {clean: (skip, r) for skip, pairs in SECTIONS.values() for r, clean in pairs}
-    for clean in ["nausea", "diarrhea", "cough", "rash", "headache", "pain_joint"]:
-        parts.append(f"{_labels_sql(_item_sql(*items[clean]), codes.SEVERITY)} AS {clean}")
+    for clean in labels:
+        mapping = {"fever": codes.FEVER, "body_other": {0: "No", 1: "Yes"}}.get(clean, codes.SEVERITY)
+        parts.append(f"{_labels_sql(_item_sql(*items[clean]), mapping)} AS {clean}")
     marks = [f"({p} IS NOT NULL)::INT" for p in POINT_COLUMNS]
     one = " ".join(f"WHEN {p} IS NOT NULL THEN '{j}'" for p, j in zip(POINT_COLUMNS, JOINTS))
     parts.append(f"CASE {' + '.join(marks)} WHEN 0 THEN 'None' WHEN 1 THEN CASE {one} END ELSE 'Multiple' END"
@@ -256,7 +257,9 @@ def _daily_select_sql() -> str:
     return ",\n           ".join(parts)
 
 
-CLEAN_DAILY_SURVEYS_SQL = f"""
+def clean_daily_sql(labels: list[str]) -> str:
+    """The clean daily answers in SQL with the given labelled items."""
+    return f"""
 WITH raw AS (
     SELECT row_number() OVER () AS rid, *,
            try_cast(trim(finished) AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS fin,
@@ -287,7 +290,7 @@ per_day AS (
     QUALIFY row_number() OVER (PARTITION BY trip_id, CAST(fin AS DATE) ORDER BY fin, id) = 1
 )
 SELECT trip_id, user_id, fin AS finished,
-           {_daily_select_sql()},
+           {_daily_select_sql(labels)},
        try_cast(latitude AS DOUBLE) AS survey_latitude,
        try_cast(longitude AS DOUBLE) AS survey_longitude,
        try_cast(context_open_weather_temp AS DOUBLE) AS temp,
@@ -299,3 +302,6 @@ SELECT trip_id, user_id, fin AS finished,
            AS air_quality_main
 FROM per_day
 """
+
+
+CLEAN_DAILY_SURVEYS_SQL = clean_daily_sql(["nausea", "diarrhea", "cough", "rash", "headache", "pain_joint"])
