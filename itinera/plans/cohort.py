@@ -253,7 +253,7 @@ SYMPTOM_INDICATORS_SQL = _cohort_rows_sql() + """
 SELECT * FROM indicators
 """
 
-COUNTRY_SYMPTOM_RATES_SQL = _cohort_rows_sql() + """,
+_COUNTRY_RATES_ROWS = _cohort_rows_sql() + """,
 rates AS (
     SELECT country_clean,
            100.0 * avg((gastrointestinal > 0)::DOUBLE) AS gastrointestinal_percentage,
@@ -265,11 +265,16 @@ rates AS (
            count(*) FILTER (WHERE dermatologic > 0) AS skin_count,
            count(*) FILTER (WHERE general > 0) AS general_count
     FROM indicators GROUP BY country_clean
-)
-SELECT r.country_clean, coalesce(m.map_name, r.country_clean) AS map_name,
-       gastrointestinal_percentage, respiratory_percentage, skin_percentage, general_percentage,
-       gastrointestinal_count, respiratory_count, skin_count, general_count
-FROM rates r LEFT JOIN map_names m ON m.name = r.country_clean
+),
+wide AS (
+    SELECT r.country_clean, coalesce(m.map_name, r.country_clean) AS map_name,
+           gastrointestinal_percentage, respiratory_percentage, skin_percentage, general_percentage,
+           gastrointestinal_count, respiratory_count, skin_count, general_count
+    FROM rates r LEFT JOIN map_names m ON m.name = r.country_clean
+)"""
+
+COUNTRY_SYMPTOM_RATES_SQL = _COUNTRY_RATES_ROWS + """
+SELECT * FROM wide
 """
 
 PURPOSE_SHARES_SQL = _cohort_rows_sql() + """,
@@ -279,3 +284,46 @@ SELECT continent_clean, travel_purpose, n,
        100.0 * n / sum(n) OVER () AS share_total
 FROM counts
 """
+
+LUMP_RARE_PURPOSES_SQL = _cohort_rows_sql() + """,
+counts AS (SELECT travel_purpose, count(*) AS n FROM indicators WHERE travel_purpose IS NOT NULL GROUP BY 1)
+SELECT i.trip_id,
+       CASE WHEN i.travel_purpose IS NULL THEN NULL WHEN c.n >= 10 THEN i.travel_purpose ELSE 'Other' END
+           AS travel_purpose
+FROM indicators i LEFT JOIN counts c ON c.travel_purpose = i.travel_purpose
+"""
+
+SYMPTOMS_LONG_SQL = _COUNTRY_RATES_ROWS + """
+SELECT country_clean, 'gastrointestinal' AS symptom, gastrointestinal_percentage AS percentage,
+       gastrointestinal_count AS count FROM wide
+UNION ALL SELECT country_clean, 'respiratory', respiratory_percentage, respiratory_count FROM wide
+UNION ALL SELECT country_clean, 'skin', skin_percentage, skin_count FROM wide
+UNION ALL SELECT country_clean, 'general', general_percentage, general_count FROM wide
+"""
+
+
+def _diagnosis_terms_sql() -> str:
+    from itinera.plans.followup import CLEAN_FOLLOWUP_SURVEYS_SQL
+    from itinera.plans.registrations import CLEAN_REGISTRATIONS_SQL
+    return f"""
+WITH clean_followups AS ({CLEAN_FOLLOWUP_SURVEYS_SQL}),
+clean_trips AS ({CLEAN_REGISTRATIONS_SQL}),
+terms AS (
+    SELECT f.trip_id, unnest(string_split(f.diagnosis, ', ')) AS diagnosis
+    FROM clean_followups f WHERE f.diagnosis IS NOT NULL
+),
+placed AS (
+    SELECT t.trip_id, t.diagnosis, c.continent_clean, c.country_clean
+    FROM terms t JOIN clean_trips c ON c.trip_id = t.trip_id
+    WHERE trim(t.diagnosis) <> ''
+)"""
+
+
+DIAGNOSIS_BY_CONTINENT_SQL = _diagnosis_terms_sql() + """
+SELECT diagnosis, continent_clean, count(DISTINCT trip_id) AS trips FROM placed GROUP BY diagnosis, continent_clean
+"""
+
+DIAGNOSIS_HIERARCHY_SQL = _diagnosis_terms_sql() + """
+SELECT concat_ws('-', continent_clean, country_clean, diagnosis) AS path, count(DISTINCT trip_id) AS trips
+FROM placed GROUP BY 1
+"""
