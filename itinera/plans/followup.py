@@ -171,3 +171,37 @@ SELECT id AS response_id, baseline AS trip_id, user_id, fin AS finished,
            AS diagnosis_date
 FROM terms
 """
+
+FOLLOWUP_DIAGNOSIS_LIST_SQL = f"""
+WITH clean_followups AS ({CLEAN_FOLLOWUP_SURVEYS_SQL}),
+ordered AS (
+    SELECT trip_id, diagnosis, row_number() OVER (PARTITION BY trip_id ORDER BY finished, response_id) AS pos
+    FROM clean_followups
+),
+firsts AS (SELECT trip_id, diagnosis, min(pos) AS pos FROM ordered WHERE diagnosis IS NOT NULL GROUP BY 1, 2),
+trips AS (SELECT DISTINCT trip_id FROM clean_followups)
+SELECT t.trip_id, coalesce(string_agg(x.diagnosis, ', ' ORDER BY x.pos), '') AS diagnoses
+FROM trips t LEFT JOIN firsts x ON x.trip_id = t.trip_id
+GROUP BY t.trip_id
+"""
+
+FEEDBACK_SPACING_SQL = f"""
+WITH clean_followups AS ({CLEAN_FOLLOWUP_SURVEYS_SQL}),
+ordered AS (
+    SELECT response_id, user_id, finished,
+           lead(finished) OVER (PARTITION BY user_id ORDER BY finished, response_id) AS next_finished,
+           count(*) OVER (PARTITION BY user_id) AS n_rows
+    FROM clean_followups
+),
+kept AS (
+    SELECT * FROM ordered
+    WHERE n_rows = 1
+       OR (next_finished IS NOT NULL
+           AND floor((epoch_us(next_finished) - epoch_us(finished)) / 86400000000.0) >= 5)
+),
+labelled AS (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY finished, response_id) AS k FROM kept
+)
+SELECT response_id, user_id, finished, CASE WHEN k = 1 THEN 'Feedback I' ELSE 'Feedback II' END AS feedback
+FROM labelled WHERE k <= 2
+"""
