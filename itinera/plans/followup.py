@@ -205,3 +205,28 @@ labelled AS (
 SELECT response_id, user_id, finished, CASE WHEN k = 1 THEN 'Feedback I' ELSE 'Feedback II' END AS feedback
 FROM labelled WHERE k <= 2
 """
+
+_FOLLOWUP_ROWS = """
+WITH raw AS (
+    SELECT * FROM followup_surveys WHERE regexp_matches(coalesce(started, ''), '^\\s*[0-9]{4}-')
+)"""
+
+TREATMENT_TAGS_SQL = _FOLLOWUP_ROWS + f"""
+SELECT id, {_treatment_sql("survey_self_treament")} AS self_treament FROM raw
+"""
+
+NORMALIZE_DIAGNOSES_SQL = _FOLLOWUP_ROWS + f""",
+terms AS (
+    SELECT id,
+           list_distinct(list_transform(
+               string_split(concat_ws(', ', {', '.join(DIAGNOSIS_COLUMNS)}), ','),
+               lambda t: {_term_sql("replace(trim(t), 'TRUE:', '')")})) AS dx,
+           coalesce({' OR '.join(f'{c} IS NOT NULL' for c in DIAGNOSIS_COLUMNS)}, FALSE) AS answered
+    FROM raw
+)
+SELECT id,
+       CASE WHEN answered THEN nullif(array_to_string(list_sort(
+           CASE WHEN len(dx) = 1 THEN dx ELSE list_filter(dx, lambda t: t <> {_quote(UNKNOWN_DIAGNOSIS)}) END), ', '),
+           '') END AS diagnosis
+FROM terms
+"""

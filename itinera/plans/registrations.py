@@ -414,3 +414,23 @@ SELECT k.trip_id, k.user_id, k.baseline_date, k.age, k.gender, k.country_iso2c,
            AS trip_number
 FROM kept k LEFT JOIN country_codes c ON c.iso2 = k.country_iso2c
 """
+
+# Codes with the job's default salt.
+PSEUDONYMIZE_KEYS_SQL = _REGISTRATION_ROWS + """
+SELECT CASE WHEN id IS NOT NULL THEN substring(sha256('itinera' || 'trip_id' || id), 1, 15) END AS trip_hash,
+       CASE WHEN user_id IS NOT NULL THEN substring(sha256('itinera' || 'user_id' || user_id), 1, 15) END AS user_hash
+FROM reg
+"""
+
+UNMATCHED_COUNTRIES_SQL = _REGISTRATION_ROWS + """,
+used AS (
+    SELECT DISTINCT upper(trim(registration_travel_country_identifier)) AS country_iso2c FROM reg
+    WHERE registration_travel_country_identifier IS NOT NULL
+),
+named AS (SELECT u.country_iso2c, c.iso2, c.name FROM used u LEFT JOIN country_codes c ON c.iso2 = u.country_iso2c)
+SELECT country_iso2c, name,
+       CASE WHEN iso2 IS NULL THEN 'no_code' ELSE 'no_map' END AS reason
+FROM named
+WHERE iso2 IS NULL
+   OR NOT EXISTS (SELECT 1 FROM map_names m WHERE m.name = named.name OR m.map_name = named.name)
+"""
