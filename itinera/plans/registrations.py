@@ -434,3 +434,9 @@ FROM named
 WHERE iso2 IS NULL
    OR NOT EXISTS (SELECT 1 FROM map_names m WHERE m.name = named.name OR m.map_name = named.name)
 """
+
+# Merging the two loads gives the same trips as cleaning the whole export.
+UPSERT_REGISTRATIONS_SQL = f"""
+WITH clean AS ({CLEAN_REGISTRATIONS_SQL})
+SELECT trip_id, user_id, baseline_date, travel_duration, trip_number FROM clean
+"""
