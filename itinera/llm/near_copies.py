@@ -11,22 +11,23 @@ it.  The steps are:
    only as many values open lists as are needed for similar sketches to meet
    in one, the rarest first, so very common values hardly ever open one.
 3. Lists that hold much the same documents are joined into one group, which
-   is cut into blocks.  A task compares two blocks at a time: the estimate
-   from the union of two sketches sorts out poor candidates and the full
-   sets of the others decide.  It returns one row for each linked document,
-   never the pairs.
+   is cut into blocks, and a task compares two blocks at a time.  First the
+   estimate from the union of two sketches sorts out documents without a
+   likely partner, then the full sets of the others decide.  The result has
+   one row for each linked document, never the pairs.
 4. Links are joined to components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from itinera.llm.batches import pieces
 from itinera.llm.components import components
@@ -149,64 +150,85 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return count
 
 
+def hopeful(sizes: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets may be similar to another one, by the sketches and by their sizes."""
+    # Common values of two sketches include all that the sketch of their union has in common.
+    kept = np.minimum(sizes, SKETCH)
+    pairs = overlaps(sketches) >= COMMON_SHARE * np.minimum(kept[:, None], kept)
+    pairs &= np.minimum(sizes[:, None], sizes) * 100 >= np.maximum(sizes[:, None], sizes) * percent
+    np.fill_diagonal(pairs, False)
+    return pairs.any(axis=1)
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one of its component among ``sets``."""
-    root = np.arange(len(sets))
     size = np.array([len(s) for s in sets], dtype=np.float64)
-    # Common values of two sketches include all that the sketch of their union has in common.
-    sketches = [s[:SKETCH] for s in sets]
-    kept = np.array([len(s) for s in sketches])
-    hopeful = overlaps(sketches) >= COMMON_SHARE * np.minimum(kept[:, None], kept)
-    hopeful &= np.minimum(size[:, None], size) * 100 >= np.maximum(size[:, None], size) * percent
-    np.fill_diagonal(hopeful, False)
-    left = np.flatnonzero(hopeful.any(axis=1))
-    if not len(left):
-        return root
-    common = overlaps([sets[i] for i in left]).astype(np.float64)
-    near = common * 100 >= (size[left][:, None] + size[left] - common) * percent
-    new = np.ones(len(left), dtype=bool)
-    for i in range(len(left)):
+    common = overlaps(sets).astype(np.float64)
+    near = common * 100 >= (size[:, None] + size - common) * percent
+    root = np.arange(len(sets))
+    new = np.ones(len(sets), dtype=bool)
+    for i in range(len(sets)):
         if new[i]:
             front = reached = near[i] & new
             while front.any():
                 new &= ~front
                 front = near[front].any(axis=0) & new
                 reached = reached | front
-            root[left[reached]] = left[i]
+            root[reached] = i
     return root
 
 
-def tile_links(tiles: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) within each tile of ``tiles`` (``tile``, ``c``, ``text``).
+def tile_runs(batches: Iterator[pa.RecordBatch],
+              read: Callable[[pa.RecordBatch], Iterator]) -> Iterator[tuple[int, list, list]]:
+    """Tile, ids and what ``read`` gives for each row, for each tile of two rows or more in sorted batches."""
+    tile, ids, values = None, [], []
+    for batch in batches:
+        for key, name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), read(batch)):
+            if key != tile:
+                if len(ids) > 1:
+                    yield tile, ids, values
+                tile, ids, values = key, [], []
+            ids.append(name)
+            values.append(value)
+    if len(ids) > 1:
+        yield tile, ids, values
 
-    Rows must be sorted by tile within their partition.
-    """
+
+def promising(tiles: DataFrame, percent: int) -> DataFrame:
+    """Rows ``tile``, ``c`` of ``tiles`` (also ``n``, ``sketch``) that may be similar to another row of their tile."""
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def read(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            ends, flat = batch.column(3).offsets.to_numpy(), batch.column(3).values.to_numpy()
+            return ((n, flat[a:b]) for n, a, b in zip(batch.column(2).to_pylist(), ends[:-1], ends[1:]))
+
+        for tile, ids, rows in tile_runs(batches, read):
+            stay = np.flatnonzero(hopeful(np.array([n for n, _ in rows]), [s for _, s in rows], percent))
+            yield pa.RecordBatch.from_arrays([pa.array([tile] * len(stay), pa.int64()),
+                                              pa.array([ids[i] for i in stay], kind)], names=["tile", "c"])
+
+    kind = to_arrow_type(tiles.schema["c"].dataType)
+    rows = tiles.select("tile", "c", "n", "sketch")
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(select, T.StructType(rows.schema.fields[:2]))
+
+
+def tile_links(tiles: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between similar rows of each tile of ``tiles`` (``tile``, ``c``, ``text``)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(ids: list, sets: list[np.ndarray]) -> pa.RecordBatch:
+        def read(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for a, b in pieces(batch.column(2)):
+                yield from shingle_sets([t or b"" for t in batch.column(2)[a:b].cast(pa.binary()).to_pylist()], words)
+
+        for _, ids, sets in tile_runs(batches, read):
             root = linked(sets, percent)
             own = np.flatnonzero(root != np.arange(len(root)))
-            return pa.RecordBatch.from_arrays([pa.array([ids[root[i]] for i in own], kind),
-                                               pa.array([ids[i] for i in own], kind)], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array([ids[root[i]] for i in own], kind),
+                                              pa.array([ids[i] for i in own], kind)], names=["a", "b"])
 
-        tile, ids, sets, kind = None, [], [], None
-        for batch in batches:
-            kind = batch.column(1).type
-            keys, names, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)
-            for first, last in pieces(texts):
-                found = shingle_sets([t or b"" for t in texts[first:last].cast(pa.binary()).to_pylist()], words)
-                for key, name, values in zip(keys[first:last], names[first:last], found):
-                    if key != tile:
-                        if len(ids) > 1:
-                            yield links(ids, sets)
-                        tile, ids, sets = key, [], []
-                    ids.append(name)
-                    sets.append(values)
-        if len(ids) > 1:
-            yield links(ids, sets)
-
-    kind = tiles.schema["c"].dataType
-    return tiles.select("tile", "c", "text").mapInArrow(
-        compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
+    id_type = tiles.schema["c"].dataType
+    kind = to_arrow_type(id_type)
+    rows = tiles.select("tile", "c", "text")
+    return rows.repartition("tile").sortWithinPartitions("tile").mapInArrow(
+        compare, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)]))
 
 
 def near_copy_groups(docs: DataFrame, words: int = 2, percent: int = PERCENT) -> DataFrame:
@@ -222,7 +244,8 @@ def near_copy_groups(docs: DataFrame, words: int = 2, percent: int = PERCENT) ->
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     signed = write_table(signatures(docs, words), new_output_dir(spark, "signatures"))
-    lists = write_table(inverted_lists(set_classes(signed)), new_output_dir(spark, "lists"))
+    classes = set_classes(signed)
+    lists = write_table(inverted_lists(classes), new_output_dir(spark, "lists"))
 
     centres = lists.groupBy("value").agg(F.min(F.struct(-F.col("common"), "c")).getField("c").alias("centre"))
     members = lists.join(centres, "value").select("centre", "c").distinct()
@@ -232,10 +255,10 @@ def near_copy_groups(docs: DataFrame, words: int = 2, percent: int = PERCENT) ->
     tiles = (members.join(blocks, "centre").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("c", F.xxhash64("centre", F.least("own", "other"), F.greatest("own", "other")).alias("tile")))
-    texts = tiles.join(docs.withColumnRenamed("doc_id", "c"), "c")
-    links = tile_links(texts.repartition("tile").sortWithinPartitions("tile"), words, percent)
+    near = write_table(promising(tiles.join(classes.select("c", "n", "sketch"), "c"), percent), new_output_dir(spark, "near"))
+    links = tile_links(near.join(docs.withColumnRenamed("doc_id", "c"), "c"), words, percent)
 
-    groups = set_classes(signed).join(components(links).withColumnRenamed("node", "c"), "c", "left") \
+    groups = classes.join(components(links).withColumnRenamed("node", "c"), "c", "left") \
         .select("d1", "d2", F.coalesce("component", "c").alias("component"))
     found = signed.join(groups, ["d1", "d2"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
