@@ -118,8 +118,15 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
 
 
 def detected(text: Column) -> Column:
-    """All personal and secret values of a text, in order."""
-    return F.coalesce(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
+    """All personal and secret values of a text, in order.
+
+    Every value has a sign of the first pattern or comes after a form of
+    address, so texts with neither need no closer look.
+    """
+    worth = text.rlike("[0-9@=:]") | text.rlike("[0-9a-f]{32}")
+    for title in MALE + FEMALE:
+        worth = worth | text.contains(title)
+    return F.when(worth, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
 
 
 def collisions(values: DataFrame, key: str) -> DataFrame:
@@ -162,7 +169,7 @@ def replace_personal(docs: DataFrame, key: str) -> DataFrame:
     rows = rows.withColumn("found", detected(text))
     attempt = lambda value: F.coalesce(F.element_at("attempts", value), F.lit(0))
     # The texts between the values, each followed by a surrogate but the last.
-    between = F.split(text, ANY, -1)
+    between = F.split(F.when(F.size("found") > 0, text), ANY, -1)
     new = F.transform("found", lambda v: surrogate(v, attempt(v), key))
     joined = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     changed = F.when(F.size("found") > 0, joined).otherwise(text)
