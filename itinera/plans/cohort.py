@@ -20,6 +20,8 @@ DERMA = ["rash", "itchy_insect_bite", "itchy_other", "sunburn", "itchy_red_eyes"
 GENERAL = ["fever", "dizziness", "ear_ache", "headache", "pain_eyes", "musle_pain", "aching_limbs"]
 JOINT = ["pain_joint", "swelling_joint"]
 SYMPTOMS = GASTRO + RESPI + DERMA + GENERAL + JOINT
+# A day counts as one with any symptom also for a free-text symptom or a swollen place.
+ANY_SYMPTOM = [*SYMPTOMS, "body_other", "location_swelling"]
 GROUPS = {"gastrointestinal": GASTRO, "respiratory": RESPI, "dermatologic": DERMA, "general": GENERAL}
 
 COHORT_START = "2022-04-01"
@@ -54,7 +56,7 @@ def indicators(cohort: DataFrame) -> DataFrame:
     answered days, and the trip's purpose, continent, country and gender."""
     binary = {c: binarize(c) for c in SYMPTOMS}
     day_flags = {g: any_one([binary[c] for c in cols]) for g, cols in GROUPS.items()}
-    day_flags["overall"] = any_one([binary[c] for c in SYMPTOMS])
+    day_flags["overall"] = any_one([binarize(c) for c in ANY_SYMPTOM])
     aggs = [F.count_if(day_flags[g]).alias(g) for g in ["overall", *GROUPS]]
     aggs += [F.count_if(binary[c] == 1).alias(c) for c in SYMPTOMS]
     aggs.append(F.count(F.lit(1)).alias("survey_day"))
@@ -201,7 +203,7 @@ def _any_sql(cols: list[str]) -> str:
 def _cohort_rows_sql() -> str:
     from itinera.plans.daily import clean_daily_sql
     from itinera.plans.registrations import CLEAN_REGISTRATIONS_SQL
-    symptoms = ", ".join(f"a.{c}" for c in SYMPTOMS)
+    symptoms = ", ".join(f"a.{c}" for c in ANY_SYMPTOM)
     return f"""
 WITH clean_trips AS ({CLEAN_REGISTRATIONS_SQL}),
 trips AS (
@@ -210,11 +212,11 @@ trips AS (
                    ELSE travel_date END AS departure
     FROM clean_trips
 ),
-clean_answers AS ({clean_daily_sql(SYMPTOMS)}),
+clean_answers AS ({clean_daily_sql([*SYMPTOMS, "body_other"])}),
 answered AS (
     SELECT t.trip_id, a.finished, t.departure, t.baseline_date, t.age, t.gender, t.travel_purpose,
            t.continent_clean, t.country_clean, {symptoms}
-    FROM clean_answers a JOIN trips t ON a.trip_id = t.trip_id AND a.user_id = t.user_id
+    FROM clean_answers a JOIN trips t ON a.trip_id = t.trip_id
 ),
 calendar AS (
     SELECT trip_id, departure + to_days(i) AS finished, departure
@@ -237,7 +239,7 @@ cohort AS (
 ),
 indicators AS (
     SELECT trip_id, travel_purpose, continent_clean, country_clean, gender,
-           count(*) FILTER (WHERE {_any_sql(SYMPTOMS)}) AS overall,
+           count(*) FILTER (WHERE {_any_sql(ANY_SYMPTOM)}) AS overall,
            {", ".join(f"count(*) FILTER (WHERE {_any_sql(cols)}) AS {g}" for g, cols in GROUPS.items())},
            {", ".join(f"count(*) FILTER (WHERE {_binary_sql(c)} = 1) AS {c}" for c in SYMPTOMS)},
            count(*) AS survey_day

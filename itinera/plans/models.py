@@ -9,13 +9,15 @@ classifiers fitted and tuned with cross-validation on the folds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,8 +34,9 @@ from itinera.plans.registrations import load_clean_trips
 from itinera.session import new_output_dir, use_utc
 from itinera.sources.sinks import write_table
 
-CATEGORICAL = ["continent_clean", "gender", "travel_purpose", "health_chronic", "smoking_status", "trip_number"]
-NUMERIC = ["travel_duration", "age"]
+CATEGORICAL = ["continent_clean", "gender", "travel_purpose", "health_chronic", "smoking_status"]
+# A heavy user has thousands of trips, so 'Trip 12' enters as the number 12 and not as a level of its own.
+NUMERIC = ["travel_duration", "age", "trip_number_value"]
 PREDICTORS = ["continent_clean", "gender", "travel_duration", "travel_purpose", "age", "health_chronic",
               "smoking_status", "trip_number"]
 OUTCOME = "overall"
@@ -92,7 +95,8 @@ def stored_split(spark: SparkSession, folder: str, seed: str = SEED) -> DataFram
 
 # ---------------------------------------------------------------- recipes
 
-def encoding_stages(drop_last: bool = False):
+def encoding_stages(drop_last: bool = False, categorical: Sequence[str] = CATEGORICAL,
+                    numeric: Sequence[str] = NUMERIC):
     """Indexing (unseen levels kept apart), one-hot coding and assembly.
 
     These stages learn only level lists, so they are fitted once on the
@@ -100,11 +104,13 @@ def encoding_stages(drop_last: bool = False):
     (normalisation) stay inside the cross-validated pipeline.
     """
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-           for c in CATEGORICAL]
-    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL],
+           for c in categorical]
+    ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in categorical], outputCols=[f"{c}_vec" for c in categorical],
                         dropLast=drop_last, handleInvalid="keep")
-    assembled = VectorAssembler(inputCols=NUMERIC + [f"{c}_vec" for c in CATEGORICAL], outputCol="encoded")
-    return [*idx, ohe, assembled]
+    assembled = VectorAssembler(inputCols=[*numeric] + [f"{c}_vec" for c in categorical], outputCol="encoded")
+    number = SQLTransformer(statement="SELECT *, CAST(regexp_extract(trip_number, '[0-9]+', 0) AS DOUBLE) "
+                                      "AS trip_number_value FROM __THIS__")
+    return [number, *idx, ohe, assembled]
 
 
 def encoder(rows: DataFrame):
@@ -185,7 +191,8 @@ def cross_validate(train: DataFrame, name: str, normalize: bool = True, balance:
 def scored(model, test: DataFrame) -> DataFrame:
     """Test rows with the predicted class and the probability of 'Yes'."""
     out = model.transform(test)
-    prob = vector_to_array("probability")[1] if "probability" in out.columns else F.lit(None)
+    # A support vector machine gives no probability; its decision value ranks rows as well.
+    prob = vector_to_array("probability" if "probability" in out.columns else "rawPrediction")[1]
     return out.select("trip_id", OUTCOME, F.when(F.col("prediction") == 1.0, "Yes").otherwise("No").alias("predicted"),
                       prob.alias("score"))
 
@@ -297,7 +304,7 @@ def variable_importance(spark: SparkSession, folder: str) -> DataFrame:
     source = []
     for i, v in enumerate(tree.featureImportances.toArray().tolist()):
         n = names.get(i, str(i)).removeprefix("encoded_")
-        src = next((c for c in PREDICTORS if n == c or n.startswith(f"{c}_vec")), n)
+        src = next((c for c in PREDICTORS if n == c or n.startswith((f"{c}_vec", f"{c}_value"))), n)
         source.append((src, float(v)))
     df = spark.createDataFrame(source, "predictor string, importance double")
     return df.groupBy("predictor").agg(F.sum("importance").alias("importance"))
@@ -407,7 +414,7 @@ def permutation_importance(spark: SparkSession, folder: str, seed: str = SEED) -
     train, test = rows.where(F.col("set") == "train"), rows.where(F.col("set") == "test")
     cv, _ = cross_validate(train, "decision_tree", normalize=False)
     model = cv.bestModel
-    derived = ["encoded", *[f"{c}_idx" for c in CATEGORICAL], *[f"{c}_vec" for c in CATEGORICAL]]
+    derived = ["encoded", "trip_number_value", *[f"{c}_idx" for c in CATEGORICAL], *[f"{c}_vec" for c in CATEGORICAL]]
     enc = encoder(rows.drop(*derived))
     raw_test = test.drop(*derived)
 
@@ -434,7 +441,10 @@ def predictor_screen(spark: SparkSession, folder: str, threshold: float = 0.9) -
     """
     from pyspark.ml.stat import Correlation
     use_utc(spark)
-    rows = stored_split(spark, folder).where(F.col("set") == "train")
+    derived = ["encoded", "trip_number_value", *[f"{c}_idx" for c in CATEGORICAL], *[f"{c}_vec" for c in CATEGORICAL]]
+    rows = stored_split(spark, folder).where(F.col("set") == "train").drop(*derived)
+    stages = encoding_stages(categorical=[*CATEGORICAL, "trip_number"], numeric=["travel_duration", "age"])
+    rows = Pipeline(stages=stages).fit(rows).transform(rows)
     attrs = rows.schema["encoded"].metadata.get("ml_attr", {}).get("attrs", {})
     names = {a["idx"]: a["name"] for group in attrs.values() for a in group}
     p = len(rows.select("encoded").first()[0])
@@ -443,7 +453,9 @@ def predictor_screen(spark: SparkSession, folder: str, threshold: float = 0.9) -
     stats = arr.agg(*[F.min(F.col("x")[i]).alias(f"mn{i}") for i in range(p)],
                     *[F.max(F.col("x")[i]).alias(f"mx{i}") for i in range(p)]).first()
     zero_var = {i for i in range(p) if stats[f"mn{i}"] == stats[f"mx{i}"]}
-    keep_idx = [i for i in range(p) if i not in zero_var]
+    # The encoder's places for unseen levels are no levels of the table.
+    spare = {i for i in range(p) if labels[i].endswith(("__unknown", "invalidValues"))}
+    keep_idx = [i for i in range(p) if i not in zero_var and i not in spare]
     reasons = {i: "zero_variance" for i in zero_var}
     if len(keep_idx) > 1:
         from pyspark.ml.feature import VectorSlicer
@@ -460,7 +472,7 @@ def predictor_screen(spark: SparkSession, folder: str, threshold: float = 0.9) -
             victim, other = (a, b) if mean_abs[a] > mean_abs[b] else (b, a)
             dropped.add(victim)
             reasons[keep_idx[victim]] = f"correlated_with:{labels[keep_idx[other]]}"
-    out = [(labels[i], i not in reasons, reasons.get(i, "kept")) for i in range(p)]
+    out = [(labels[i], i not in reasons, reasons.get(i, "kept")) for i in range(p) if i not in spare]
     return spark.createDataFrame(out, "predictor string, kept boolean, reason string")
 
 

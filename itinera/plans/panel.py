@@ -49,10 +49,11 @@ def build_panel(trips: DataFrame, answers: DataFrame) -> DataFrame:
     Every answer of the trip plus a calendar row (trip constants, null
     answers) for each expected day without an answer; rows before
     departure dropped; travel_duration replaced by the trip's row count.
+    Answers given under another user id belong to the trip all the same,
+    and the trip's own user id stands in every row.
     """
     trips = fix_departure_years(trips)
-    panel = densify_days(answers, trips, key="trip_id", start="travel_date", n="travel_duration",
-                         join_keys=["trip_id", "user_id"])
+    panel = densify_days(answers.drop("user_id"), trips, key="trip_id", start="travel_date", n="travel_duration")
     panel = panel.where(F.col("finished") >= F.col("travel_date"))
     return panel.withColumn("travel_duration", F.count(F.lit(1)).over(Window.partitionBy("trip_id")).cast("int"))
 
@@ -337,7 +338,7 @@ labelled AS (
 answered AS (
     SELECT t.trip_id, t.user_id, a.finished, TRUE AS answered, t.travel_date, t.age, t.gender,
            t.continent_clean, a.nausea, a.diarrhea
-    FROM labelled a JOIN trips t ON a.trip_id = t.trip_id AND a.user_id = t.user_id
+    FROM labelled a JOIN trips t ON a.trip_id = t.trip_id
 ),
 calendar AS (
     SELECT trip_id, user_id, travel_date + to_days(i) AS finished, FALSE AS answered, travel_date, age, gender,

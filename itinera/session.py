@@ -38,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
             value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
         except Exception:
             value = None
+    if not value and not spark.conf.get("spark.master", "local").startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     if not value:
         value = tempfile.mkdtemp(prefix="itinera-")
         spark.conf.set(CHECKPOINT_KEY, value)

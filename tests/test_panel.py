@@ -49,3 +49,11 @@ def test_one_row_per_trip_and_day(spark):
     panel = build_panel(trips(spark), answers(spark))
     days = panel.selectExpr("trip_id", "to_date(finished) AS d").groupBy("trip_id", "d").count()
     assert days.where("count > 1").count() == 0
+
+
+def test_answer_under_another_user_id_belongs_to_the_trip(spark):
+    other = answers(spark).union(spark.createDataFrame(
+        [("A", "u9", T(2023, 3, 2, 9), "mild")], "trip_id string, user_id string, finished timestamp, nausea string"))
+    rows = build_panel(trips(spark), other).where("trip_id = 'A'").collect()
+    assert sorted((r["finished"].day, r["answered"], r["user_id"]) for r in rows) == [
+        (1, True, "u1"), (2, True, "u1"), (3, True, "u1")]
