@@ -61,18 +61,3 @@ def all_zero(values: Sequence[Column]) -> Column:
 
 def yes_no(cond: Column) -> Column:
     return F.when(cond, F.lit("Yes")).otherwise(F.lit("No"))
-
-
-def any_not(cols: Sequence[Column | str], base: Sequence[str], missing_is_hit: bool = True) -> Column:
-    """True when any column differs from the base levels.
-
-    With ``missing_is_hit`` a null counts as different (row-wise ``!=`` of
-    pandas); otherwise nulls are ignored and a row of nulls gives null.
-    """
-    out = None
-    for c in cols:
-        col = _col(c)
-        differs = ~col.isin(list(base))
-        x = F.coalesce(differs, F.lit(True)) if missing_is_hit else differs
-        out = x if out is None else (out | x)
-    return out

@@ -67,9 +67,5 @@ def balance_classes(df: DataFrame, label: str, id_col: str, seed: str = "1234")
         .drop("_pos", "_m", "_target")
 
 
-def fold_count(k: int) -> range:
-    return range(k)
-
-
 def ceil_frac(n: int, frac: float) -> int:
     return int(math.ceil(frac * n))

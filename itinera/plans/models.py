@@ -20,7 +20,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -166,20 +166,17 @@ def n_features(train: DataFrame) -> int:
     return len(train.select("encoded").first()[0])
 
 
-def cross_validate(train: DataFrame, name: str, normalize: bool = True, balance: bool = False,
+def cross_validate(train: DataFrame, name: str, normalize: bool = True,
                    parallelism: int = 8) -> tuple:
     """Tune one model over its grid with the stored folds; returns
     (fitted CrossValidatorModel, table of mean AUC per configuration)."""
     nf = n_features(train) if name == "neural_net" else None
     est, grid = model_specs(nf)[name]
-    data = train
-    if balance:
-        data = resample.balance_classes(train, OUTCOME, "trip_id")
     pipe = Pipeline(stages=[*scaling_stages(normalize), est])
     pgrid = grid
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=pgrid, evaluator=auc_evaluator(), foldCol="fold",
                         numFolds=FOLDS, parallelism=parallelism, seed=1234)
-    model = cv.fit(data)
+    model = cv.fit(train)
     rows = []
     for params, metric in zip(pgrid, model.avgMetrics):
         desc = ", ".join(f"{p.name}={v}" for p, v in sorted(params.items(), key=lambda kv: kv[0].name))
@@ -197,11 +194,11 @@ def scored(model, test: DataFrame) -> DataFrame:
                       prob.alias("score"))
 
 
-def fit_summary(spark, folder, name: str, normalize: bool = True, balance: bool = False) -> DataFrame:
+def fit_summary(spark, folder, name: str, normalize: bool = True) -> DataFrame:
     use_utc(spark)
     rows = stored_split(spark, folder)
     train, test = rows.where(F.col("set") == "train"), rows.where(F.col("set") == "test")
-    model, table = cross_validate(train, name, normalize, balance)
+    model, table = cross_validate(train, name, normalize)
     s = scored(model.bestModel, test)
     metrics = evaluation.confusion(s, OUTCOME, "predicted").select("accuracy")
     auc = evaluation.auc_by(evaluation.score_counts(s.where(F.col("score").isNotNull()), OUTCOME, "score"))
@@ -241,10 +238,6 @@ def fit_random_forest(spark, folder):
     return fit_summary(spark, folder, "random_forest", normalize=False)
 
 
-def fit_boosted_trees(spark, folder):
-    return fit_summary(spark, folder, "boosted_trees", normalize=False, balance=True)
-
-
 def fit_logistic_regression(spark, folder):
     return fit_summary(spark, folder, "logistic_regression")
 
@@ -268,28 +261,30 @@ def _tree_predictions(spark, folder):
     return model, scored(model.bestModel, test), train, test
 
 
+def scored_test_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows scored by one logistic regression fitted on the training rows."""
+    rows = stored_split(spark, folder)
+    steps = Pipeline(stages=[*scaling_stages(True),
+                             LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01)])
+    return scored(steps.fit(rows.where(F.col("set") == "train")), rows.where(F.col("set") == "test"))
+
+
 def confusion_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Confusion matrix of the tuned tree on the test rows."""
+    """Confusion matrix of the logistic regression on the test rows."""
     use_utc(spark)
-    _, s, _, _ = _tree_predictions(spark, folder)
-    return evaluation.confusion(s, OUTCOME, "predicted")
+    return evaluation.confusion(scored_test_rows(spark, folder), OUTCOME, "predicted")
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
-    """ROC curve and AUC of the tuned logistic regression on the test rows."""
+    """ROC curve and AUC of the logistic regression on the test rows."""
     use_utc(spark)
-    rows = stored_split(spark, folder)
-    model, _ = cross_validate(rows.where(F.col("set") == "train"), "logistic_regression")
-    s = scored(model.bestModel, rows.where(F.col("set") == "test"))
-    return evaluation.roc_curve(s, OUTCOME, "score")
+    return evaluation.roc_curve(scored_test_rows(spark, folder), OUTCOME, "score")
 
 
 def bootstrap_auc_interval(spark: SparkSession, folder: str, reps: int = 100) -> DataFrame:
+    """Mean and 95 % interval of that AUC over resamples of the test rows."""
     use_utc(spark)
-    rows = stored_split(spark, folder)
-    model, _ = cross_validate(rows.where(F.col("set") == "train"), "logistic_regression")
-    s = scored(model.bestModel, rows.where(F.col("set") == "test"))
-    return evaluation.bootstrap_auc(s, OUTCOME, "score", "trip_id", reps)
+    return evaluation.bootstrap_auc(scored_test_rows(spark, folder), OUTCOME, "score", "trip_id", reps)
 
 
 def variable_importance(spark: SparkSession, folder: str) -> DataFrame:
@@ -310,26 +305,6 @@ def variable_importance(spark: SparkSession, folder: str) -> DataFrame:
     return df.groupBy("predictor").agg(F.sum("importance").alias("importance"))
 
 
-def tune_model_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Every recipe x model pairing cross-validated over its grid, ranked by mean AUC."""
-    use_utc(spark)
-    rows = stored_split(spark, folder)
-    train = rows.where(F.col("set") == "train")
-    recipes = {
-        "baseline": dict(normalize=True, balance=False),
-        "balanced": dict(normalize=False, balance=True),
-    }
-    tables = []
-    for recipe, opts in recipes.items():
-        for name in ("boosted_trees", "random_forest", "logistic_regression"):
-            _, t = cross_validate(train, name, **opts)
-            tables.append(t.withColumn("recipe", F.lit(recipe)))
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out.withColumn("rank", F.row_number().over(Window.orderBy(F.col("mean_auc").desc(), "recipe", "model", "params")))
-
-
 def final_test_metric(spark: SparkSession, folder: str) -> DataFrame:
     """Best configuration refitted on all training rows; accuracy and AUC on test rows."""
     use_utc(spark)
@@ -480,13 +455,10 @@ def predictor_screen(spark: SparkSession, folder: str, threshold: float = 0.9) -
 T_CRIT_05 = [6.314, 2.920, 2.353, 2.132, 2.015, 1.943, 1.895, 1.860, 1.833]
 
 
-def _fold_aucs(rows: DataFrame, estimator, folds, balance: bool = False) -> list[float]:
+def _fold_aucs(rows: DataFrame, estimator, folds) -> list[float]:
     def task(f):
         def run():
-            train = rows.where(F.col("fold") != f)
-            if balance:
-                train = resample.balance_classes(train, OUTCOME, "trip_id")
-            return _fit_auc(estimator, train, rows.where(F.col("fold") == f))
+            return _fit_auc(estimator, rows.where(F.col("fold") != f), rows.where(F.col("fold") == f))
         return run
     return _in_threads([task(f) for f in folds])
 
@@ -567,38 +539,3 @@ def random_fourier_features(df: DataFrame, n_in: int, dim: int = 100, gamma: flo
         z = scale * np.cos(m @ w.T + b)
         return pd.Series(list(z))
     return df.withColumn(output_col, array_to_vector(project(vector_to_array(input_col))))
-
-
-def fit_rbf_svm(spark: SparkSession, folder: str) -> DataFrame:
-    """Radial-basis SVM: linear SVM on random Fourier features of the
-    normalised predictors, minority class up-sampled inside each training
-    fold only; grid over kernel width and regularisation, 10-fold CV."""
-    use_utc(spark)
-    rows = stored_split(spark, folder)
-    scaler = StandardScaler(inputCol="encoded", outputCol="features", withMean=True, withStd=True) \
-        .fit(rows.where(F.col("set") == "train"))
-    n_in = n_features(rows)
-    results = []
-    for gamma in (0.05, 0.2):
-        feats = random_fourier_features(scaler.transform(rows), n_in, gamma=gamma).persist()
-        train = feats.where(F.col("set") == "train")
-        for reg in (0.01, 0.1):
-            svm = LinearSVC(labelCol="label", featuresCol="rff", regParam=reg)
-            aucs = _fold_aucs_raw(train, svm)
-            results.append((gamma, reg, sum(aucs) / len(aucs)))
-        feats.unpersist()
-    return spark.createDataFrame(results, "gamma double, reg_param double, mean_auc double") \
-        .withColumn("rank", F.row_number().over(Window.orderBy(F.col("mean_auc").desc(), "gamma", "reg_param")))
-
-
-def _fold_aucs_raw(rows: DataFrame, estimator) -> list[float]:
-    """Per-fold AUC from raw decision scores, minority up-sampled in each training fold."""
-    def task(f):
-        def run():
-            train = resample.balance_classes(rows.where(F.col("fold") != f), OUTCOME, "trip_id")
-            model = estimator.fit(train)
-            s = model.transform(rows.where(F.col("fold") == f)).select(
-                OUTCOME, vector_to_array("rawPrediction")[1].alias("score"))
-            return float(evaluation.auc_by(evaluation.score_counts(s, OUTCOME, "score")).first()["auc"])
-        return run
-    return _in_threads([task(f) for f in range(FOLDS)])
