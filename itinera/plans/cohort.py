@@ -168,21 +168,23 @@ def radial_labels(spark: SparkSession, folder: str) -> DataFrame:
         .select("id", "continent_clean", "diagnosis", "trips", "angle")
 
 
-def participant_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Descriptive table of the cohort (one trip per user) by continent and overall.
+def described_trips(panel: DataFrame) -> DataFrame:
+    """``trip_id`` of each cohort user's trip with the highest response rate (ties by trip id).
 
-    Each user's trip with the highest response rate (ties by trip id) is
-    chosen with ``min(struct(-rate, trip_id))`` per user, an aggregate that
+    Chosen with ``min(struct(-rate, trip_id))`` per user, an aggregate that
     is combined map-side for users with many trips.
     """
-    use_utc(spark)
-    trips = load_clean_trips(spark, folder)
-    panel = build_panel(trips, load_clean_answers(spark, folder))
     ind = indicators(select_cohort(panel)).select("trip_id")
     rates = trip_rates(panel).join(ind, "trip_id", "left_semi")
-    best = rates.groupBy("user_id").agg(F.min(F.struct((-F.col("rate")).alias("r"), F.col("trip_id"))).alias("_b")) \
-        .select(F.col("_b.trip_id").alias("trip_id"))
-    people = trips.join(best, "trip_id", "inner")
+    best = rates.groupBy("user_id").agg(F.min(F.struct((-F.col("rate")).alias("r"), F.col("trip_id"))).alias("_b"))
+    return best.select(F.col("_b.trip_id").alias("trip_id"))
+
+
+def participant_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Descriptive table of the cohort (one trip per user) by continent and overall."""
+    use_utc(spark)
+    trips = load_clean_trips(spark, folder)
+    people = trips.join(described_trips(build_panel(trips, load_clean_answers(spark, folder))), "trip_id", "inner")
     return summary_table(people, "continent_clean", ["age", "travel_duration"],
                          ["gender", "smoking_status", "health_chronic", "travel_purpose"])
 

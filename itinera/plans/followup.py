@@ -90,7 +90,7 @@ def followup_diagnosis_list(spark: SparkSession, folder: str) -> DataFrame:
         ordered_distinct_text("diagnosis", [F.col("finished"), F.col("response_id")]).alias("diagnoses"))
 
 
-def feedback_spacing(spark: SparkSession, folder: str, min_days: int = 5) -> DataFrame:
+def spaced_feedback(followups: DataFrame, min_days: int = 5) -> DataFrame:
     """At most two feedback questionnaires per user, at least ``min_days`` apart.
 
     Per user in time order a row is dropped when the user's next row is
@@ -102,8 +102,7 @@ def feedback_spacing(spark: SparkSession, folder: str, min_days: int = 5) -> Dat
     """
     from itinera.functions.dates import elapsed_days
     from itinera.operators.ranking import number_within
-    _utc(spark)
-    f = load_clean_followups(spark, folder).select("response_id", "user_id", "finished")
+    f = followups.select("response_id", "user_id", "finished")
     order = [F.col("finished"), F.col("response_id")]
     day = F.to_date(F.col("finished"))
     numbered = number_within(f, "user_id", order, day, out="pos")
@@ -120,6 +119,11 @@ def feedback_spacing(spark: SparkSession, folder: str, min_days: int = 5) -> Dat
     return renumbered.where(F.col("k") <= 2).select("response_id", "user_id", "finished", label.alias("feedback"))
 
 
+def feedback_spacing(spark: SparkSession, folder: str) -> DataFrame:
+    _utc(spark)
+    return spaced_feedback(load_clean_followups(spark, folder))
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 # Plain SQL over the raw tables (views under their table names, time zone
 # UTC); the tests compare the jobs above with it.  The keyword lists and

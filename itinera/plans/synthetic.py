@@ -82,13 +82,6 @@ def series_compare(spark: SparkSession, folder: str) -> DataFrame:
     return s.select("series", "day", *SEQ_FLAGS, "gastro_any_mean7", "body_any_mean7")
 
 
-def real_and_synthetic_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Real and synthetic daily series stacked for plotting side by side."""
-    use_utc(spark)
-    real = daily_series(load_presynthesis(spark, folder), "real")
-    return real.unionByName(daily_series(read_table(spark, folder, "synthetic_days"), "synthetic"))
-
-
 def sequence_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     return sequence_violations(read_table(spark, folder, "synthetic_days"), "seq_id", "day", CONTEXT)
