@@ -24,7 +24,8 @@ def number_within(df: DataFrame, key: str, order: Sequence[Column], bucket: Colu
     lower bucket sorts before every row of a higher one.
     """
     b = "_bucket"
-    with_b = df.withColumn(b, bucket)
+    # Rows may come dealt by key from a join; without this the window would keep them so.
+    with_b = df.withColumn(b, bucket).repartition(key, b)
     counts = with_b.groupBy(key, b).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(key).orderBy(F.col(b).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from itinera.functions.dates import parse_time
@@ -19,8 +19,22 @@ def prepare_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _matches(rule_from, rule_to, ts):
-    return (rule_from.isNull() | (rule_from <= ts)) & (rule_to >= ts)
+def rule_spans(rules: DataFrame) -> DataFrame:
+    """Each user's rules as time spans that don't overlap, with the winning rule's trip.
+
+    A span starts where a rule starts or just after one ends, and lasts to the
+    next such point.  The rules are few, typed by hand, so joining them to
+    their own spans is cheap.
+    """
+    r = prepare_rules(rules).withColumn("rule_from", F.coalesce("rule_from", F.lit("0001-01-01").cast("timestamp")))
+    points = F.explode(F.array("rule_from", F.expr("rule_to + INTERVAL 1 MICROSECOND")))
+    spans = r.select(F.col("rule_user").alias("span_user"), points.alias("span_from")).distinct()
+    spans = spans.withColumn(
+        "span_to", F.lead("span_from").over(Window.partitionBy("span_user").orderBy("span_from")))
+    covering = spans.join(r, (F.col("span_user") == F.col("rule_user")) & (F.col("rule_from") <= F.col("span_from"))
+                          & (F.col("span_from") <= F.col("rule_to")))
+    return covering.groupBy("span_user", "span_from", "span_to").agg(
+        F.max(F.struct("rule_no", "rule_trip")).alias("rule"))
 
 
 def apply_rules(df: DataFrame, rules: DataFrame, user: str = "user_id", ts: str = "finished",
@@ -29,21 +43,12 @@ def apply_rules(df: DataFrame, rules: DataFrame, user: str = "user_id", ts: str
 
     A rule matches rows of its user with from <= ts <= to.  The winning
     rule's trip replaces ``key``; a winning rule without a trip drops the
-    row.  The winner is found without grouping the (large) rows: every
-    match is kept only when no higher rule also matches, an anti join
-    against the (small) rule table on the user.
+    row.  Spans of a user don't overlap, so one join is enough, and a user
+    with a large share of the rows can be split over tasks.
     """
-    r = prepare_rules(rules)
-    cols = df.columns
-    matched = df.join(
-        r, (df[user] == r["rule_user"]) & _matches(r["rule_from"], r["rule_to"], df[ts]), "left")
-    higher = r.select(*[F.col(c).alias(f"h_{c}") for c in r.columns])
-    winners = matched.join(
-        higher,
-        (matched["rule_no"].isNotNull()) & (matched[user] == higher["h_rule_user"])
-        & (higher["h_rule_no"] > matched["rule_no"])
-        & _matches(higher["h_rule_from"], higher["h_rule_to"], matched[ts]),
-        "left_anti")
-    kept = winners.where(F.col("rule_no").isNull() | F.col("rule_trip").isNotNull())
-    return kept.withColumn(key, F.when(F.col("rule_no").isNotNull(), F.col("rule_trip")).otherwise(F.col(key))) \
-        .select(*cols)
+    spans = rule_spans(rules)
+    matched = df.join(spans, (df[user] == spans["span_user"]) & (spans["span_from"] <= df[ts])
+                      & (df[ts] < spans["span_to"]), "left")
+    kept = matched.where(F.col("rule").isNull() | F.col("rule.rule_trip").isNotNull())
+    return kept.withColumn(key, F.when(F.col("rule").isNotNull(), F.col("rule.rule_trip")).otherwise(F.col(key))) \
+        .select(*df.columns)
