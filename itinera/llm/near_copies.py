@@ -31,6 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from itinera.llm.batches import pieces
 from itinera.llm.components import components
+from itinera.llm.prefilter import likely_among
 from itinera.llm.words import whole_rows
 from itinera.session import new_output_dir
 from itinera.sources.raw import read_table
@@ -256,7 +257,8 @@ def near_copy_groups(docs: DataFrame, words: int = 2, percent: int = PERCENT) ->
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("c", F.xxhash64("centre", F.least("own", "other"), F.greatest("own", "other")).alias("tile")))
     near = write_table(promising(tiles.join(classes.select("c", "n", "sketch"), "c"), percent), new_output_dir(spark, "near"))
-    links = tile_links(near.join(docs.withColumnRenamed("doc_id", "c"), "c"), words, percent)
+    texts = likely_among(docs.withColumnRenamed("doc_id", "c"), near, "c")
+    links = tile_links(near.join(texts, "c"), words, percent)
 
     groups = classes.join(components(links).withColumnRenamed("node", "c"), "c", "left") \
         .select("d1", "d2", F.coalesce("component", "c").alias("component"))
