@@ -207,12 +207,14 @@ def language_of(text: Column, network: ByteNetwork | None) -> Column:
     return F.when(readable, identify(F.when(readable, text))).otherwise(unknown)
 
 
-def reject_unreadable(docs: DataFrame, least_score: float = 0.4) -> DataFrame:
+def reject_unreadable(docs: DataFrame, least_score: float = 0.25) -> DataFrame:
     """``docs`` without documents that are in none of the languages learned from their own labels.
 
     Rejected are texts without a letter and texts whose best language gets
-    less than ``least_score`` of the probability.  If no row is labelled,
-    only texts without a letter go.
+    less than ``least_score`` of the probability.  A text may mix languages,
+    which then share the probability; of up to four, one has a quarter or
+    more, so such texts stay.  If no row is labelled, only texts without a
+    letter go.
     """
     network = learn(docs)
     if network is None:
