@@ -3,13 +3,15 @@
 A surrogate depends on a secret key and the value alone, so one value has
 one surrogate in all documents and relations between mentions survive.  It
 keeps the format: digits become digits, letters become letters of the same
-script and case, separators stay.  Names keep their form of address and get
+script and case, separators stay.  Letters of a script without an alphabet
+here become small Latin ones.  Names keep their form of address and get
 names of the same gender and script, part by part, so a full name and a bare
 surname still point to the same person.
 
 Two values could get the same surrogate, or a surrogate could be another
 real value.  Values for which that happens get the next surrogate in their
-own series, until all differ.
+own series, until all differ.  Where a format has too few values for that,
+later surrogates start with a token of their own.
 """
 
 from __future__ import annotations
@@ -30,22 +32,22 @@ FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "Señora
 
 # What counts as personal or secret, at the start of a word; of patterns that fit at one place the first wins.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
+    "email": r"[\p{L}\p{M}\p{N}._%+-]++@(?=[\p{L}\p{N}])[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)++",
     "address": r"(?<!\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "card": r"(?<!\.)(?:\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{13,19})(?!\d)",
     "social security": r"(?<!-)\d{3}-\d{2}-\d{4}(?![\d-])",
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "access key": r"AKIA[0-9A-Z]{16}(?![\p{L}\p{N}])",
-    "secret": r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?[\p{L}\p{N}+/_.-]{6,}+",
+    "secret": r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?(?=[+/_.-]*+[\p{L}\p{N}])[\p{L}\p{M}\p{N}+/_.-]{6,}+",
     "digest": r"[0-9a-f]{32,}+(?![\p{L}\p{N}])",
     "name": r"(?=\p{Lu})(?:" + "|".join(MALE + FEMALE) + r")\.? \p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++)?",
 }
-ANY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
+ANY = r"(?<![\p{L}\p{M}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 
-# Alphabets of one script and case; a letter is replaced within its own.
-ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзиклмнопрстуфхцчшэюя",
-             "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ", "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
+# Alphabets of one script and case; a letter is replaced within its own, and one of none within the second.
+ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюяё",
+             "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯЁ", "αβγδεζηθικλμνξοπρστυφχψωάέήίόύώς", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩΆΈΉΊΌΎΏ",
              "àáâäçèéêëìíîïñòóôöùúûüß", "ÀÁÂÄÇÈÉÊËÌÍÎÏÑÒÓÔÖÙÚÛÜ"]
 # Given names by script and gender, and syllables of surnames by script.
 GIVEN = {
@@ -60,6 +62,8 @@ SYLLABLES = {
     "greek": ["βα", "γι", "δο", "κα", "λε", "μα", "νι", "πα", "ρο", "σι", "τα", "φω"],
 }
 
+CROWDED = 8  # attempts that keep the format alone
+
 
 def _number(stream: Column, place: Column) -> Column:
     """A number from 0 to 65535 out of a stream of hexadecimal digits."""
@@ -71,7 +75,8 @@ def _same_format(value: Column, stream: Column) -> Column:
     hexadecimal = value.rlike("^[0-9a-f]+$")
     signs = F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: F.struct(F.substring(value, i, F.lit(1)).alias("c"), i.alias("i")))
     def replaced(sign: Column) -> Column:
-        out = sign["c"]
+        other = F.substring(F.lit(ALPHABETS[1]), _number(stream, sign["i"] * 3) % 26 + 1, F.lit(1))
+        out = F.when(sign["c"].rlike(r"[\p{L}\p{M}\p{N}]"), other).otherwise(sign["c"])
         for letters in ALPHABETS:
             size = F.when(hexadecimal, 6).otherwise(len(letters)) if letters[0] == "a" else F.lit(len(letters))
             at = F.instr(F.lit(letters), sign["c"])
@@ -103,18 +108,20 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
     """Surrogate number ``attempt`` of a detected value."""
     stream_of = lambda part: F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), part), 256)
     stream = stream_of(value)
+    token = F.when(attempt >= CROWDED, F.substring(stream, 41, 16)).otherwise("")
+    replaced = lambda text: F.concat(token, _same_format(text, stream))
     address = F.concat_ws(".", *[(_number(stream, F.lit(k * 5)) % 254 + 1).cast("string") for k in range(4)])
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     ending = F.regexp_extract(value, r"\.[\p{L}]+$", 0)  # of a mail address
     setting = F.regexp_extract(value, r"^(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?", 0)
     kind = lambda name: value.rlike(f"^(?:{PATTERNS[name]})$")
     rest = lambda text, start, end: F.substring(text, F.length(start) + 1, F.length(text) - F.length(start) - F.length(end))
-    return (F.when(value.contains("@") & kind("email"), F.concat(_same_format(rest(value, F.lit(""), ending), stream), ending))
-            .when(kind("address"), address)
-            .when(value.startswith("+"), F.concat(country, _same_format(rest(value, country, F.lit("")), stream)))
-            .when(value.startswith("AKIA") & kind("access key"), F.concat(F.lit("AKIA"), _same_format(F.substring(value, 5, 16), stream)))
+    return (F.when(value.contains("@") & kind("email"), F.concat(replaced(rest(value, F.lit(""), ending)), ending))
+            .when((attempt < CROWDED) & kind("address"), address)
+            .when(value.startswith("+"), F.concat(country, replaced(rest(value, country, F.lit("")))))
+            .when(value.startswith("AKIA") & kind("access key"), F.concat(F.lit("AKIA"), replaced(F.substring(value, 5, 16))))
             .when(value.contains(" ") & kind("name"), _other_name(value, stream_of))
-            .otherwise(F.concat(setting, _same_format(rest(value, setting, F.lit("")), stream))))
+            .otherwise(F.concat(setting, replaced(rest(value, setting, F.lit(""))))))
 
 
 def detected(text: Column) -> Column:

@@ -140,6 +140,24 @@ def test_colliding_surrogates_are_replaced(spark):
     assert len(set(new)) == 300 and not set(new) & {f"{i:03d}" for i in range(300)}
 
 
+def test_values_of_any_script_get_surrogates(spark):
+    # Made-up secrets and addresses; the first three lines hold no value at all.
+    texts = ["password: ______", "token: ......", "_@-.-", "secret: 春夏秋冬山川", "用户@例子.中国", "سالم@example.com", "राम@उदाहरण.com"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r["text"], r["n_replaced"]) for r in surrogates.replace_personal(docs, "k").orderBy("doc_id").collect()]
+    assert got[:3] == [(t, 0) for t in texts[:3]]
+    assert re.fullmatch("secret: [a-z]{6}", got[3][0])
+    for (text, n), old in zip(got[4:], texts[4:]):
+        assert n == 1 and re.fullmatch(r"[a-z]+@[a-z]+\.\w+", text) and text.split("@")[0] != old.split("@")[0]
+
+
+def test_surrogates_end_where_a_format_is_full(spark):
+    values = spark.createDataFrame([(str(i),) for i in range(10)], "value string")
+    again = surrogates.collisions(values, "k")
+    new = [r["s"] for r in again.select(surrogates.surrogate(again.value, again.attempt, "k").alias("s")).collect()]
+    assert len(set(new)) == 10 and not set(new) & set("0123456789")
+
+
 def test_empty_table(spark, docs):
     none = docs.where("doc_id < 0")
     assert exact_copies.copy_groups(none).count() == 0
