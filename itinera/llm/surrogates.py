@@ -4,9 +4,12 @@ A surrogate depends on a secret key and the value alone, so one value has
 one surrogate in all documents and relations between mentions survive.  It
 keeps the format: digits become digits, letters become letters of the same
 script and case, separators stay.  Letters of a script without an alphabet
-here become small Latin ones.  Names keep their form of address and get
-names of the same gender and script, part by part, so a full name and a bare
-surname still point to the same person.
+here become small Latin ones.
+
+Names are found by a form of address.  All mentions of their parts in the
+same document are replaced, each part by a name of its own in the same
+script, whatever stands beside it, so a full name and a bare surname still
+point to the same person.  Given names show their gender by an ending.
 
 Two values could get the same surrogate, or a surrogate could be another
 real value.  Values for which that happens get the next surrogate in their
@@ -16,6 +19,8 @@ later surrogates start with a token of their own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +35,18 @@ KEY_SETTING = "spark.itinera.surrogates.key"
 MALE = ["Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύριος"]
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "Señora", "Señorita", "Госпожа", "Κυρία"]
 
-# What counts as personal or secret, at the start of a word; of patterns that fit at one place the first wins.
+# A name begins with a capital and isn't one of the words that begin a sentence or stand between names in titles.
+NO_NAME = ("The And Or Of In On At To For From With By Is Was Has He She It We You They This That But If When As An Not "
+           "Der Die Das Und Ein Eine Im Am Er Sie Es Wir Le La Les Et Un Une Des Il Elle El Los Las Y En Una Que").split()
+PART = (rf"(?!(?:{'|'.join(NO_NAME)})(?![\p{{L}}'’-]))\p{{Lu}}(?:[\p{{L}}\p{{M}}]|['’]\p{{Lu}})[\p{{L}}\p{{M}}]*+"
+        r"(?:(?:-|['’](?!s(?!\p{L})))[\p{L}\p{M}]++)*+")
+INITIALS = r"(?:(?:\p{Lu}\.)++ )*+"
+BETWEEN = r"(?:(?:von|van|vom|zu|de|du|der|den|del|della|di|da|dos|la|le|bin|ibn|al) )*+"
+START, END = r"(?<![\p{L}\p{M}\p{N}])", r"(?![\p{L}\p{M}\p{N}])"
+ADDRESS = rf"(?:(?:{'|'.join(MALE + FEMALE)})\.? )"
+NAMES = rf"{START}{ADDRESS}++{INITIALS}{BETWEEN}{PART}(?: {INITIALS}{BETWEEN}{PART})?"
+
+# What else counts as personal or secret, at the start of a word; of patterns that fit at one place the first wins.
 PATTERNS = {
     "email": r"[\p{L}\p{M}\p{N}._%+-]++@(?=[\p{L}\p{N}])[\p{L}\p{M}\p{N}-]++(?:\.[\p{L}\p{M}\p{N}-]++)++",
     "address": r"(?<!\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
@@ -41,29 +57,26 @@ PATTERNS = {
     "access key": r"AKIA[0-9A-Z]{16}(?![\p{L}\p{N}])",
     "secret": r"(?i:password|passwd|secret|token|api_?key) ?[=:] ?[\"']?(?=[+/_.-]*+[\p{L}\p{N}])[\p{L}\p{M}\p{N}+/_.-]{6,}+",
     "digest": r"[0-9a-f]{32,}+(?![\p{L}\p{N}])",
-    "name": r"(?=\p{Lu})(?:" + "|".join(MALE + FEMALE) + r")\.? \p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++)?",
 }
-ANY = r"(?<![\p{L}\p{M}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
+ANY = START + "(?:" + "|".join(PATTERNS.values()) + ")"
 
 # Alphabets of one script and case; a letter is replaced within its own, and one of none within the second.
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзийклмнопрстуфхцчшщъыьэюяё",
              "АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯЁ", "αβγδεζηθικλμνξοπρστυφχψωάέήίόύώς", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩΆΈΉΊΌΎΏ",
              "àáâäçèéêëìíîïñòóôöùúûüß", "ÀÁÂÄÇÈÉÊËÌÍÎÏÑÒÓÔÖÙÚÛÜ"]
-# Given names by script and gender, and syllables of surnames by script.
-GIVEN = {
-    "latin": (["Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Leo", "Martin", "Oscar", "Paul", "Samuel", "Victor"],
-              ["Alma", "Anna", "Clara", "Eva", "Irene", "Julia", "Laura", "Maria", "Nora", "Rosa", "Sara", "Vera"]),
-    "cyrillic": (["Антон", "Борис", "Виктор", "Иван", "Олег", "Павел"], ["Анна", "Вера", "Елена", "Ирина", "Мария", "Ольга"]),
-    "greek": (["Γιώργος", "Νίκος", "Πέτρος", "Σπύρος"], ["Άννα", "Ελένη", "Μαρία", "Σοφία"]),
-}
+# Syllables of names by script, and what ends a man's and a woman's given name; no syllables end like that.
 SYLLABLES = {
     "latin": ["ba", "den", "fa", "gor", "hal", "kin", "lo", "mar", "nel", "pro", "ri", "san", "ter", "ul", "vin", "wes"],
     "cyrillic": ["ба", "вин", "го", "дан", "кор", "лев", "ми", "нов", "пе", "ров", "са", "тор", "фи", "хар", "че", "юр"],
     "greek": ["βα", "γι", "δο", "κα", "λε", "μα", "νι", "πα", "ρο", "σι", "τα", "φω"],
 }
+ENDINGS = {"latin": ("us", "ina"), "cyrillic": ("слав", "ина"), "greek": ("ος", "ία")}
 
 CROWDED = 8  # attempts that keep the format alone
 
+# Of all detected values only names have a capital and none of these signs.
+IS_NAME = "^\\p{Lu}[^0-9@:=]*$"
+
 
 def _number(stream: Column, place: Column) -> Column:
     """A number from 0 to 65535 out of a stream of hexadecimal digits."""
@@ -89,25 +102,22 @@ def _choice(options: list[str], number: Column) -> Column:
     return F.element_at(F.array(*map(F.lit, options)), number % len(options) + 1)
 
 
-def _other_name(value: Column, stream_of: callable) -> Column:
-    """A form of address and one or two names: the last is a surname, one before it a given name."""
-    words = F.split(value, " ")
-    title, last = words[0], F.element_at(words, -1)
-    script = lambda block: last.rlike(rf"\p{{Is{block}}}")
-    def by_script(make: callable) -> Column:
-        return F.when(script("Cyrillic"), make("cyrillic")).when(script("Greek"), make("greek")).otherwise(make("latin"))
-    family = stream_of(last)
-    surname = by_script(lambda s: F.initcap(F.concat(*[_choice(SYLLABLES[s], _number(family, F.lit(k * 5))) for k in range(4)])))
-    woman = F.regexp_replace(title, r"\.", "").isin(*FEMALE)
-    first = _number(stream_of(words[1]), F.lit(0))
-    given = by_script(lambda s: F.when(woman, _choice(GIVEN[s][1], first)).otherwise(_choice(GIVEN[s][0], first)))
-    return F.concat_ws(" ", title, F.when(F.size(words) > 2, given), surname)
+def _by_script(name: Column, make: Callable[[str], Column]) -> Column:
+    return (F.when(name.rlike(r"^\p{IsCyrillic}"), make("cyrillic")).when(name.rlike(r"^\p{IsGreek}"), make("greek"))
+            .otherwise(make("latin")))
+
+
+def _other_name(name: Column, attempt: Column, stream: Column) -> Column:
+    """Four syllables for one part of a name; eight where those are taken."""
+    def syllables(script: str, places: range) -> Column:
+        return F.concat(*[_choice(SYLLABLES[script], _number(stream, F.lit(k * 5))) for k in places])
+    return _by_script(name, lambda s: F.initcap(F.concat(
+        syllables(s, range(4)), F.when(attempt > 0, syllables(s, range(4, 8))).otherwise(""))))
 
 
 def surrogate(value: Column, attempt: Column, key: str) -> Column:
-    """Surrogate number ``attempt`` of a detected value."""
-    stream_of = lambda part: F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), part), 256)
-    stream = stream_of(value)
+    """Surrogate number ``attempt`` of a detected value or one part of a name."""
+    stream = F.sha2(F.concat_ws("\x00", F.lit(key), attempt.cast("string"), value), 256)
     token = F.when(attempt >= CROWDED, F.substring(stream, 41, 16)).otherwise("")
     replaced = lambda text: F.concat(token, _same_format(text, stream))
     address = F.concat_ws(".", *[(_number(stream, F.lit(k * 5)) % 254 + 1).cast("string") for k in range(4)])
@@ -120,20 +130,46 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
             .when((attempt < CROWDED) & kind("address"), address)
             .when(value.startswith("+"), F.concat(country, replaced(rest(value, country, F.lit("")))))
             .when(value.startswith("AKIA") & kind("access key"), F.concat(F.lit("AKIA"), replaced(F.substring(value, 5, 16))))
-            .when(value.contains(" ") & kind("name"), _other_name(value, stream_of))
+            .when(value.rlike(IS_NAME), _other_name(value, attempt, stream))
             .otherwise(F.concat(setting, replaced(rest(value, setting, F.lit(""))))))
 
 
-def detected(text: Column) -> Column:
+def names(text: Column) -> Column:
+    """``part`` and ``gender`` (0 unknown or a surname, 1 man, 2 woman) of each part of the names found in a text."""
+    def parts(name: Column) -> Column:
+        words = F.filter(F.split(F.regexp_replace(name, f"^{ADDRESS}++", ""), " "), lambda w: w.rlike(r"^\p{Lu}[^.]+$"))
+        titled = lambda forms: name.rlike(rf"^{ADDRESS}*(?:{'|'.join(forms)})\.? ")
+        return F.transform(words, lambda w, i: F.struct(
+            w.alias("part"), F.when(i == F.size(words) - 1, 0).when(titled(FEMALE), 2).when(titled(MALE), 1)
+            .otherwise(0).alias("gender")))
+    return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(NAMES), F.lit(0)), parts))
+
+
+def wanted(names: Column) -> Column:
+    """Pattern of all that is to be replaced in a text with these ``names``.
+
+    Parts side by side are one match, with the initials before them.
+    """
+    # In falling order a double name comes before its first half.
+    parts = F.array_join(F.sort_array(F.array_distinct(names["part"]), asc=False), "|")
+    return F.when(F.size(names) > 0, F.concat(
+        F.lit(f"{ANY}|{START}{INITIALS}(?:(?:"), parts, F.lit(f"){END} ?)+(?<! )"))).otherwise(F.lit(ANY))
+
+
+def detected(text: Column, names: Column) -> Column:
     """All personal and secret values of a text, in order.
 
-    Every value has a sign of the first pattern or comes after a form of
-    address, so texts with neither need no closer look.
+    Every value but a name has a sign of the first pattern, so texts with
+    neither need no closer look.
     """
-    worth = text.rlike("[0-9@=:]") | text.rlike("[0-9a-f]{32}")
-    for title in MALE + FEMALE:
-        worth = worth | text.contains(title)
-    return F.when(worth, F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    worth = text.rlike("[0-9@=:]") | text.rlike("[0-9a-f]{32}") | (F.size(names) > 0)
+    return F.when(worth, F.regexp_extract_all(text, wanted(names), F.lit(0))).otherwise(F.array().cast("array<string>"))
+
+
+def single(found: Column) -> Column:
+    """The detected values with names split into their parts, without initials."""
+    return F.flatten(F.transform(found, lambda v: F.when(
+        v.rlike(IS_NAME), F.filter(F.split(v, " "), lambda w: ~w.endswith("."))).otherwise(F.array(v))))
 
 
 def collisions(values: DataFrame, key: str) -> DataFrame:
@@ -163,9 +199,11 @@ def replace_personal(docs: DataFrame, key: str) -> DataFrame:
     that repeat an id are treated alike; all other columns are kept, but an
     own column ``n_replaced`` is overwritten.
     """
-    values = docs.select(F.explode(detected(F.col("text"))).alias("value"))
-    again = write_table(collisions(values, key), new_output_dir(docs.sparkSession, "attempts"))
-    mentions = (docs.select("doc_id", F.explode(detected(F.col("text"))).alias("value")).distinct().join(again, "value")
+    found = (docs.select("doc_id", "text").withColumn("names", names(F.col("text")))
+             .select("doc_id", detected(F.col("text"), F.col("names")).alias("found"))
+             .select("doc_id", F.explode(single(F.col("found"))).alias("value")))
+    again = write_table(collisions(found.select("value"), key), new_output_dir(docs.sparkSession, "attempts"))
+    mentions = (found.distinct().join(again, "value")
                 .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("attempts")))
     rows = whole_rows(docs)
     if not again.isEmpty():
@@ -173,11 +211,19 @@ def replace_personal(docs: DataFrame, key: str) -> DataFrame:
     else:
         rows = rows.withColumn("attempts", F.lit(None).cast("map<string,int>"))
     text = F.col("row.text")
-    rows = rows.withColumn("found", detected(text))
+    rows = rows.withColumn("names", names(text)).withColumn("found", detected(text, F.col("names")))
     attempt = lambda value: F.coalesce(F.element_at("attempts", value), F.lit(0))
     # The texts between the values, each followed by a surrogate but the last.
-    between = F.split(F.when(F.size("found") > 0, text), ANY, -1)
-    new = F.transform("found", lambda v: surrogate(v, attempt(v), key))
+    between = F.split(F.when(F.size("found") > 0, text), wanted(F.col("names")), -1)
+
+    def renamed(word: Column) -> Column:
+        gender = F.array_max(F.transform(F.filter("names", lambda n: n["part"] == word), lambda n: n["gender"]))
+        ending = _by_script(word, lambda s: F.when(gender == 1, ENDINGS[s][0]).when(gender == 2, ENDINGS[s][1]).otherwise(""))
+        initial = _same_format(word, F.sha2(F.concat_ws("\x00", F.lit(key), word), 256))
+        return F.when(word.endswith("."), initial).otherwise(F.concat(surrogate(word, attempt(word), key), ending))
+
+    new = F.transform("found", lambda v: F.when(v.rlike(IS_NAME), F.array_join(F.transform(F.split(v, " "), renamed), " "))
+                      .otherwise(surrogate(v, attempt(v), key)))
     joined = F.array_join(F.flatten(F.zip_with(between, new, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
     changed = F.when(F.size("found") > 0, joined).otherwise(text)
     columns = [changed.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_replaced"]

@@ -151,6 +151,17 @@ def test_values_of_any_script_get_surrogates(spark):
         assert n == 1 and re.fullmatch(r"[a-z]+@[a-z]+\.\w+", text) and text.split("@")[0] != old.split("@")[0]
 
 
+def test_one_surname_has_one_surrogate_beside_any_given_name(spark):
+    # Made-up people: more given names than any short list could keep apart.
+    given = [a + b for a in ("Bal", "Cor", "Dum", "Fen", "Gis", "Hov") for b in ("an", "ek", "il", "or", "ut")]
+    docs = spark.createDataFrame([(i, f"Mr {g} Smith's dog; Smith said") for i, g in enumerate(given)] + [(99, "Mrs Smith")],
+                                 "doc_id long, text string")
+    got = [r["text"] for r in surrogates.replace_personal(docs, "k").orderBy("doc_id").collect()]
+    surname = got[-1].removeprefix("Mrs ")
+    found = [re.fullmatch(rf"Mr (\w+us) {surname}'s dog; {surname} said", text) for text in got[:-1]]
+    assert surname != "Smith" and all(found) and len({m[1] for m in found}) == len(given)
+
+
 def test_surrogates_end_where_a_format_is_full(spark):
     values = spark.createDataFrame([(str(i),) for i in range(10)], "value string")
     again = surrogates.collisions(values, "k")
