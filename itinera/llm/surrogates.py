@@ -6,7 +6,8 @@ keeps the format: digits become digits, letters become letters of the same
 script and case, separators stay.  Letters of a script without an alphabet
 here become small Latin ones.
 
-Names are found by a form of address.  All mentions of their parts in the
+Names are found by a form of address, or by a common given name before
+another name.  All mentions of their parts in the
 same document are replaced, each part by a name of its own in the same
 script, whatever stands beside it, so a full name and a bare surname still
 point to the same person.  Given names show their gender by an ending.
@@ -20,6 +21,7 @@ later surrogates start with a token of their own.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,9 +33,28 @@ from itinera.sources.sinks import write_table
 
 KEY_SETTING = "spark.itinera.surrogates.key"
 
-# Forms of address by gender.
-MALE = ["Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύριος"]
-FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mademoiselle", "Señora", "Señorita", "Госпожа", "Κυρία"]
+# Forms of address by gender, and those of either.
+MALE = ["Mr", "Mister", "Sir", "Lord", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Don", "Signor", "Господин", "Κύριος"]
+FEMALE = ["Mrs", "Ms", "Miss", "Lady", "Dame", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita",
+          "Srta", "Doña", "Signora", "Госпожа", "Κυρία"]
+EITHER = ["Dr", "Dra", "Doctor", "Doctora", "Doktor", "Docteur", "Prof", "Professor", "Professorin", "Professeur", "Profesor",
+          "Profesora", "Mx", "Rev", "Reverend", "Judge", "Доктор", "Профессор", "Δρ"]
+# Common given names that are hardly ever another word; before another name they are a sign of a person.
+MEN = ("Adam Alexander Alejandro Andreas Andrew Antoine Anthony Antonio Benjamin Bernd Brian Carlos Charles Christian "
+       "Christopher Daniel David Diego Dieter Donald Edward Emil Eric Fernando François Felix Francisco Frank George Gerhard "
+       "Hans Heinrich Helmut Henri Henry Hugo Jacques James Javier Jean Jens Johann John Jonathan Jorge José Joseph Joshua "
+       "Juan Julien Jürgen Karl Kevin Klaus Laurent Louis Luis Manuel Markus Martin Matthew Matthias Michael Michel Miguel "
+       "Nicholas Nicolas Olivier Oscar Pablo Patrick Paul Pedro Peter Philippe Pierre Rafael Richard Robert Samuel Sebastian "
+       "Stefan Stephen Steven Thomas Timothy Uwe Victor Walter William Wolfgang "
+       "Александр Алексей Андрей Антон Борис Виктор Владимир Дмитрий Иван Михаил Николай Олег Павел Сергей "
+       "Γιώργος Γιάννης Δημήτρης Κώστας Νίκος Πέτρος Σπύρος").split()
+WOMEN = ("Alice Amanda Ana Andrea Angela Anna Anne Barbara Beatriz Birgit Brigitte Carmen Carol Caroline Catherine Christine "
+         "Clara Claudia Cristina Deborah Elena Elisabeth Elizabeth Emily Emma Eva Françoise Gabriele Hannah Heike Helen Helga "
+         "Ingrid Irene Isabel Isabelle Jennifer Jessica Julia Julie Karen Karin Katharina Laura Lauren Linda Lisa Lucía Margaret "
+         "Maria María Marie Marta Martina Mary Michelle Monika Nancy Nathalie Nicole Nora Olivia Patricia Petra Pilar Rachel "
+         "Rebecca Renate Sabine Sandra Sara Sarah Silvia Sophie Stephanie Susan Susanne Sylvie Teresa Ursula Valérie "
+         "Анна Вера Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна "
+         "Άννα Ελένη Κατερίνα Μαρία Σοφία").split()
 
 # A name begins with a capital and isn't one of the words that begin a sentence or stand between names in titles.
 NO_NAME = ("The And Or Of In On At To For From With By Is Was Has He She It We You They This That But If When As An Not "
@@ -43,8 +64,12 @@ PART = (rf"(?!(?:{'|'.join(NO_NAME)})(?![\p{{L}}'’-]))\p{{Lu}}(?:[\p{{L}}\p{{M
 INITIALS = r"(?:(?:\p{Lu}\.)++ )*+"
 BETWEEN = r"(?:(?:von|van|vom|zu|de|du|der|den|del|della|di|da|dos|la|le|bin|ibn|al) )*+"
 START, END = r"(?<![\p{L}\p{M}\p{N}])", r"(?![\p{L}\p{M}\p{N}])"
-ADDRESS = rf"(?:(?:{'|'.join(MALE + FEMALE)})\.? )"
-NAMES = rf"{START}{ADDRESS}++{INITIALS}{BETWEEN}{PART}(?: {INITIALS}{BETWEEN}{PART})?"
+ADDRESS = rf"(?:(?:{'|'.join(MALE + FEMALE + EITHER)})\.? )"
+# Grouped by the first letter, so a word is compared with few names.
+GIVEN = "(?:" + "|".join(f"{first}(?:{'|'.join(n[1:] for n in same)})" for first, same in
+                         groupby(sorted(MEN + WOMEN), lambda n: n[0])) + r")(?:-\p{Lu}\p{L}++)?"
+NAMES = (rf"{START}(?=\p{{Lu}})(?:{ADDRESS}*+(?:{GIVEN} )+{INITIALS}{BETWEEN}{PART}"
+         rf"|{ADDRESS}++{INITIALS}{BETWEEN}{PART}(?: {INITIALS}{BETWEEN}{PART})?)")
 
 # What else counts as personal or secret, at the start of a word; of patterns that fit at one place the first wins.
 PATTERNS = {
@@ -141,7 +166,7 @@ def names(text: Column) -> Column:
         titled = lambda forms: name.rlike(rf"^{ADDRESS}*(?:{'|'.join(forms)})\.? ")
         return F.transform(words, lambda w, i: F.struct(
             w.alias("part"), F.when(i == F.size(words) - 1, 0).when(titled(FEMALE), 2).when(titled(MALE), 1)
-            .otherwise(0).alias("gender")))
+            .when(w.isin(WOMEN), 2).when(w.isin(MEN), 1).otherwise(0).alias("gender")))
     return F.flatten(F.transform(F.regexp_extract_all(text, F.lit(NAMES), F.lit(0)), parts))
 
 

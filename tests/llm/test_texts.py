@@ -162,6 +162,19 @@ def test_one_surname_has_one_surrogate_beside_any_given_name(spark):
     assert surname != "Smith" and all(found) and len({m[1] for m in found}) == len(given)
 
 
+def test_names_are_found_by_titles_given_names_and_other_mentions(spark):
+    # Made-up people.
+    texts = ["Smith called. Dr. Smith and Prof. Dr. Anna-Lena Brook met; Brook left.", "Then Anna Smith and J. Smith came",
+             "Señora Ana O'Hara, Herr von Berg", "Mr John Adam Smith The End", "The House Of Lords"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r["text"] for r in surrogates.replace_personal(docs, "k").orderBy("doc_id").collect()]
+    assert not re.search("Smith|Brook|Anna|Lena|Hara|Berg|John|Adam", " ".join(got)) and got[4] == texts[4]
+    smith, brook = re.fullmatch(r"(\w+) called\. Dr\. \1 and Prof\. Dr\. \w+ (\w+) met; \2 left\.", got[0]).groups()
+    assert re.fullmatch(rf"Then \w+ina {smith} and [A-Z]\. {smith} came", got[1])
+    assert re.fullmatch(r"Señora \w+ina \w+, Herr von \w+", got[2])
+    assert re.fullmatch(rf"Mr \w+us \w+us {smith} The End", got[3])
+
+
 def test_surrogates_end_where_a_format_is_full(spark):
     values = spark.createDataFrame([(str(i),) for i in range(10)], "value string")
     again = surrogates.collisions(values, "k")
