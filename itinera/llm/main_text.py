@@ -25,16 +25,20 @@ from itinera.llm.batches import pieces
 from itinera.sources.raw import read_table
 
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
-             "samp small span strike strong sub sup time tt u var wbr".split())
+             "samp small span strike strong sub sup time tt u var wbr "
+             # Formulas run on in a line.
+             "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow "
+             "ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is never text of the page.
-HIDDEN = "script|style|template|noscript|svg|iframe|object|math|textarea|select"
+HIDDEN = "script|style|template|noscript|svg|iframe|object|annotation|annotation-xml|textarea|select"
 # A new element of the key ends an open one of these.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
 HOLDERS = set("ul ol dl table body html article section div aside main td".split())
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>"
+    rf"|<(?P<hidden>{HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)"
     r"|<[!?/a-z][^>]*+(?:>|\Z)|(?P<text>[^<]++|<)", re.S | re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)

@@ -19,6 +19,18 @@ def test_main_text_of_pages(spark):
     assert got == {1: "A & B\n\nFirst part of it, which is long enough.\n\nSecond part.", 2: "", 3: "", 4: ""}
 
 
+def test_text_after_empty_and_custom_elements_and_in_formulas_stays():
+    page = ("<article><p>An icon <svg class='i' viewBox='0 0 1 1'/> in a line.</p><p>Empty <math/> formula.</p>"
+            "<svg><text>Drawn</text></svg><select-menu><p>In a menu element.</p></select-menu>"
+            "<template-card><p>In a card element.</p></template-card><template><p>Unused.</p></template>"
+            "<p>So <math display='inline'><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow>"
+            "<annotation encoding='application/x-tex'>x=2</annotation></semantics></math> holds.</p></article>")
+    found = main_text.blocks(page)
+    assert [b.text for b in found] == ["An icon in a line.", "Empty formula.", "In a menu element.", "In a card element.",
+                                       "So x=2 holds."]
+    assert all(main_text.fit_field(main_text.labelled_pages()).labels(found))
+
+
 def test_block_labels_of_unseen_pages():
     field = main_text.fit_field(main_text.labelled_pages())
     pairs = [(a, b) for page, labels in main_text.labelled_pages(200, seed=77) for a, b in zip(field.labels(page), labels)]
