@@ -58,12 +58,14 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, all columns as they were.
 
-    Rows that repeat a ``doc_id`` are one document and leave one row; rows
-    without a ``doc_id`` cannot be named by a decision and are left out.
+    Different texts stay even if they share a ``doc_id`` or have none.
     """
-    kept = copy_groups(docs).where("kept and doc_id is not null").select("doc_id")
-    one = Window.partitionBy("doc_id").orderBy(F.length("row.text").desc())
-    return (whole_rows(docs).join(kept, "doc_id", "left_semi").withColumn("nth", F.row_number().over(one))
+    # One key that is never null, so the join and the choice after it need one shuffle.
+    key = lambda digest: F.concat_ws(" ", digest, F.col("doc_id").cast("string")).alias("key")
+    kept = copy_groups(docs).where("kept").select(key(F.col("digest")))
+    one = Window.partitionBy("key").orderBy(F.length("row.text").desc())
+    rows = whole_rows(docs).select(key(sha256_hex(without_blanks(F.col("row.text")))), "row")
+    return (rows.join(kept, "key", "left_semi").withColumn("nth", F.row_number().over(one))
             .where("nth = 1").select("row.*"))
 
 

@@ -269,9 +269,13 @@ def near_copy_groups(docs: DataFrame, words: int = 2, percent: int = PERCENT) ->
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, all columns as they were."""
+    """``docs`` with one document of each group of near duplicates, all columns as they were.
+
+    Rows without a ``doc_id`` cannot be named by a decision and all stay.
+    """
     kept = near_copy_groups(docs, words).where("kept").select("doc_id").distinct()
-    return whole_rows(docs).join(kept, "doc_id", "left_semi").select("row.*")
+    rows = whole_rows(docs)
+    return rows.join(kept, "doc_id", "left_semi").unionAll(rows.where("doc_id is null")).select("row.*")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,13 @@ def test_one_row_of_each_text_stays_with_all_columns(docs):
     assert sorted(texts) == sorted({"".join(WORD.findall(t)) for t in plain(docs).values()})
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(1, "a b"), (1, "a  b"), (1, "c"), (2, "ab"), (None, "d"), (None, "e"), (None, "e"), (None, "c")]
+    kept = exact_copies.drop_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r["text"] for r in kept.collect()) == ["a  b", "c", "d", "e"]
+    assert sorted(r["text"] for r in near_copies.drop_near_copies(kept).collect()) == ["a  b", "c", "d", "e"]
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_copies_equal_brute_force(docs, words):
     sets = {}
