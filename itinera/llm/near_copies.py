@@ -12,7 +12,7 @@ it.  The steps are:
    in one, the rarest first, so very common values hardly ever open one.
 3. Lists that hold much the same documents are joined into one group, which
    is cut into blocks, and a task compares two blocks at a time.  First the
-   estimate from the union of two sketches sorts out documents without a
+   number of common values of two sketches sorts out documents without a
    likely partner, then the full sets of the others decide.  The result has
    one row for each linked document, never the pairs.
 4. Links are joined to components.
@@ -38,8 +38,8 @@ from itinera.sources.raw import read_table
 from itinera.sources.sinks import write_table
 
 SKETCH = 32  # smallest hashes kept of each set
-# Of two sketches of sets with similarity 0.8 this share is common, but for one pair in about 100,000.
-COMMON_SHARE = 0.5
+# Of two sketches of sets with similarity 0.8 this share is common, but for one pair in about 5,000,000.
+COMMON_SHARE = 0.4
 BLOCK = 512  # documents in a block; a task holds the sets of two
 COLUMNS = 8_192  # values in one matrix product
 PERCENT = 80  # least similarity of linked documents

@@ -82,6 +82,14 @@ def test_near_copies_equal_brute_force(docs, words):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_text_without_many_of_its_sketched_words_is_still_linked(spark):
+    words = [f"w{i}" for i in range(200)]
+    low = sorted(words, key=lambda w: near_copies.shingle_sets([w.encode()], 1)[0][0])
+    rest = [w for w in words if w not in low[:18]]  # 14 of the 32 smallest hashes and 91 % of all are left
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(rest))], "doc_id long, text string")
+    assert {r["component_id"] for r in near_copies.near_copy_groups(docs, 1).collect()} == {1}
+
+
 def test_tokens_equal_the_tokenizers_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
