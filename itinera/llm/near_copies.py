@@ -32,6 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from itinera.llm.batches import pieces
 from itinera.llm.components import components
 from itinera.llm.prefilter import likely_among
+from itinera.llm.shingles import mixed, shingle_sets
 from itinera.llm.words import whole_rows
 from itinera.session import new_output_dir
 from itinera.sources.raw import read_table
@@ -44,52 +45,6 @@ BLOCK = 512  # documents in a block; a task holds the sets of two
 COLUMNS = 8_192  # values in one matrix product
 PERCENT = 80  # least similarity of linked documents
 
-MIX = np.uint64(0x9E3779B97F4A7C15)
-BASE = 0xD1342543DE82EF95  # odd, so it has an inverse modulo 2^64
-BYTE_CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
-BYTE_CODES[65:91] = BYTE_CODES[97:123]  # A-Z count as a-z
-IS_BLANK = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """Spreads 64-bit values evenly, one to one."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
-
-
-def shingle_sets(texts: list[bytes], words: int = 2) -> list[np.ndarray]:
-    """Sorted distinct hashes of each text's shingles of so many ``words``, as signed integers.
-
-    A text with fewer words is one shingle; one without words has none.  All
-    words are hashed at once: a running sum of byte codes times powers of a
-    base gives each word's polynomial as a difference of two sums.
-    """
-    data = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
-    limits = np.cumsum([0] + [len(t) + 1 for t in texts])
-    blank = IS_BLANK[data]
-    edge = np.flatnonzero(np.diff(np.concatenate([[True], blank]).view(np.int8)))
-    starts, ends = edge[::2], edge[1::2]
-    power = np.full(len(data) + 1, BASE, dtype=np.uint64)
-    power[0] = 1
-    np.multiply.accumulate(power, out=power)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODES[data] * power[:-1], out=sums[1:])
-    back = np.full(len(data) + 1, pow(BASE, -1, 2**64), dtype=np.uint64)
-    back[0] = 1
-    np.multiply.accumulate(back, out=back)
-    hashes = _mixed((sums[ends] - sums[starts]) * back[starts])
-    first = np.searchsorted(starts, limits)
-    out = []
-    for a, b in zip(first[:-1], first[1:]):
-        own = hashes[a:b]
-        size = min(words, len(own))
-        joined = np.full(max(len(own) - size + 1, 0) if size else 0, size, dtype=np.uint64)
-        for i in range(size):
-            joined = _mixed(joined * MIX + own[i:len(own) - size + 1 + i])
-        out.append(np.unique(joined.view(np.int64)))
-    return out
-
 
 def signatures(docs: DataFrame, words: int = 2) -> DataFrame:
     """``doc_id``, ``n_shingles``, two digests ``d1``, ``d2`` of the set and its ``sketch``."""
@@ -99,7 +54,7 @@ def signatures(docs: DataFrame, words: int = 2) -> DataFrame:
             for a, b in pieces(texts):
                 sets = shingle_sets([t or b"" for t in texts[a:b].cast(pa.binary()).to_pylist()], words)
                 d1 = [int(s.sum()) for s in sets]
-                d2 = [int(_mixed(s.view(np.uint64)).sum().view(np.int64)) for s in sets]
+                d2 = [int(mixed(s.view(np.uint64)).sum().view(np.int64)) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[a:b], pa.array([len(s) for s in sets], pa.int64()), pa.array(d1, pa.int64()),
                      pa.array(d2, pa.int64()), pa.array([s[:SKETCH] for s in sets], pa.list_(pa.int64()))],
