@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from itinera.llm.batches import pieces
 from itinera.llm.components import components
 from itinera.llm.prefilter import likely_among
-from itinera.llm.shingles import mixed, shingle_sets
+from itinera.llm.shingles import column_sets, mixed
 from itinera.llm.words import whole_rows
 from itinera.session import new_output_dir
 from itinera.sources.raw import read_table
@@ -52,7 +52,7 @@ def signatures(docs: DataFrame, words: int = 2) -> DataFrame:
         for batch in batches:
             texts = batch.column(1)
             for a, b in pieces(texts):
-                sets = shingle_sets([t or b"" for t in texts[a:b].cast(pa.binary()).to_pylist()], words)
+                sets = list(column_sets(texts[a:b], words))
                 d1 = [int(s.sum()) for s in sets]
                 d2 = [int(mixed(s.view(np.uint64)).sum().view(np.int64)) for s in sets]
                 yield pa.RecordBatch.from_arrays(
@@ -170,11 +170,7 @@ def promising(tiles: DataFrame, percent: int) -> DataFrame:
 def tile_links(tiles: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between similar rows of each tile of ``tiles`` (``tile``, ``c``, ``text``)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def read(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for a, b in pieces(batch.column(2)):
-                yield from shingle_sets([t or b"" for t in batch.column(2)[a:b].cast(pa.binary()).to_pylist()], words)
-
-        for _, ids, sets in tile_runs(batches, read):
+        for _, ids, sets in tile_runs(batches, lambda batch: column_sets(batch.column(2), words)):
             root = linked(sets, percent)
             own = np.flatnonzero(root != np.arange(len(root)))
             yield pa.RecordBatch.from_arrays([pa.array([ids[root[i]] for i in own], kind),

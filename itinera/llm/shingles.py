@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+
+from itinera.llm.batches import pieces
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 PRIME = 2**31 - 1
@@ -12,6 +17,8 @@ BYTE_CODES = np.random.default_rng(11).integers(1, PRIME, 256, dtype=np.uint64)
 BYTE_CODES[65:91] = BYTE_CODES[97:123]  # A-Z count as a-z
 IS_BLANK = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 
+PIECE_BYTES = 1_000_000  # text hashed at once: working arrays take about 60 times as much
+
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -24,9 +31,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def powers(base: int, count: int) -> np.ndarray:
     """The first ``count`` powers of ``base`` modulo the prime, kept for the next call."""
-    known = _powers.get(base, np.ones(1, dtype=np.uint64))
+    known = _powers.get(base, np.ones(1, dtype=np.uint32))
     while len(known) < count:
-        known = np.concatenate([known, known * np.uint64(pow(base, len(known), PRIME)) % LOW])
+        more = known[:count - len(known)] * np.uint64(pow(base, len(known), PRIME)) % LOW
+        known = np.concatenate([known, more.astype(np.uint32)])
     _powers[base] = known
     return known[:count]
 
@@ -42,8 +50,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     hashes = np.zeros(len(starts), dtype=np.uint64)
     for base in BASES:
         terms = codes * powers(base, len(data))
+        np.add(terms & LOW, terms >> BITS, out=terms)
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum((terms & LOW) + (terms >> BITS), out=sums[1:])
+        np.cumsum(terms, out=sums[1:])
         own = (sums[ends] - sums[starts]) % LOW * powers(pow(base, -1, PRIME), len(data) + 1)[starts] % LOW
         hashes = (hashes << BITS) | own
     return mixed(hashes)
@@ -69,3 +78,9 @@ def shingle_sets(texts: list[bytes], words: int = 2) -> list[np.ndarray]:
             joined = mixed(joined * MIX + own[i:len(own) - size + 1 + i])
         out.append(np.unique(joined.view(np.int64)))
     return out
+
+
+def column_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """Shingle set of each text of a column; a null text has none."""
+    for a, b in pieces(texts, PIECE_BYTES):
+        yield from shingle_sets([t or b"" for t in texts[a:b].cast(pa.binary()).to_pylist()], words)

@@ -17,6 +17,7 @@ prefixes, which are short and hardly ever hold a common passage.  The steps:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -31,24 +32,18 @@ from itinera.llm.batches import pieces
 from itinera.llm.components import components
 from itinera.llm.near_copies import overlaps, tile_links
 from itinera.llm.prefilter import likely_among
-from itinera.llm.shingles import shingle_sets
+from itinera.llm.shingles import column_sets
 from itinera.llm.slices import join_results
 from itinera.session import new_output_dir
 from itinera.sources.raw import read_table
 from itinera.sources.sinks import write_table
 
-SLOTS = 2**21  # counters of shingles
+SLOTS = 2**20  # counters of shingles
 CHUNK = 2**16  # counters in a row
 BLOCK = 512  # members in a block; a task compares two blocks at a time
 GROUP = 64  # members of a group; larger ones are cut
 
 
-def text_sets(batch: pa.RecordBatch, place: int, words: int) -> Iterator[np.ndarray]:
-    """Shingle set of each text in a column."""
-    for a, b in pieces(batch.column(place)):
-        yield from shingle_sets([t or b"" for t in batch.column(place)[a:b].cast(pa.binary()).to_pylist()], words)
-
-
 def slot(hashes: np.ndarray) -> np.ndarray:
     return hashes & (SLOTS - 1)
 
@@ -59,7 +54,7 @@ def commonness(docs: DataFrame, words: int) -> np.ndarray:
         total = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
             for a, b in pieces(batch.column(0)):
-                sets = list(text_sets(batch.slice(a, b - a), 0, words))
+                sets = list(column_sets(batch.column(0)[a:b], words))
                 total += np.bincount(slot(np.concatenate(sets)), minlength=SLOTS)
         yield from rows({at: total[at * CHUNK:(at + 1) * CHUNK] for at in range(SLOTS // CHUNK)})
 
@@ -95,7 +90,7 @@ def prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, contents, alike, firsts = [], [], [], []
-            for s in text_sets(batch, 1, words):
+            for s in column_sets(batch.column(1), words):
                 first = s[np.argsort(level[slot(s)], kind="stable")][:len(s) - needed(len(s), percent) + 1]
                 sizes.append(len(s))
                 contents.append(hashlib.sha256(s.tobytes()).digest())
@@ -144,24 +139,34 @@ def prefix_groups(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sets.select("content", "c", "copies", "alike", "part"), write_table(groups, new_output_dir(spark, "groups"))
 
 
-def prefix_tiles(groups: DataFrame) -> DataFrame:
-    """``tile`` beside ``groups``: any two that hold a shingle in both prefixes meet in one.
+def prefix_tiles(groups: DataFrame, percent: int) -> DataFrame:
+    """Rows ``tile``, ``g``, ``n``, ``members`` and ``prefix``, in which any two groups meet that may be similar.
 
     All lists of groups with the same first group are joined, as they hold
-    much the same ones, and cut into blocks.
+    much the same ones.  Sizes are cut into bands as wide as similar sets can
+    differ.  A group is in its own band and a guest in the next, where it only
+    has to meet those at home there.  A large band is cut into blocks.
+    Shingles that no other group has are left out of the prefixes.
     """
     spark = groups.sparkSession
-    lists = groups.select(F.explode("prefix").alias("shingle"), "g", "members")
+    lists = groups.select(F.explode("prefix").alias("shingle"), "g", "n", "members")
     shared = write_table(lists.groupBy("shingle").agg(F.min("g").alias("centre"), F.sum("members").alias("held"))
                          .where("held > 1").drop("held"), new_output_dir(spark, "shared-shingles"))
-    met = write_table(likely_among(lists, shared, "shingle").join(shared, "shingle").select("centre", "g", "members")
-                      .distinct(), new_output_dir(spark, "meetings"))
-    blocks = met.groupBy("centre").agg(F.ceil(F.sum("members") / BLOCK).cast("int").alias("blocks"))
+    met = write_table(likely_among(lists, shared, "shingle").join(shared, "shingle").groupBy("g").agg(
+        F.any_value("n").alias("n"), F.any_value("members").alias("members"), F.collect_list("shingle").alias("prefix"),
+        F.collect_set("centre").alias("centres")), new_output_dir(spark, "meetings"))
+
+    band = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
+    places = met.select("g", "members", F.explode("centres").alias("centre"), band.alias("home")) \
+        .withColumn("band", F.explode(F.array("home", F.col("home") + 1)))
+    blocks = places.groupBy("centre", "band").agg(
+        F.ceil(F.sum("members") / BLOCK).cast("int").alias("blocks"), F.sum("members").alias("held"),
+        F.count_if(F.col("home") == F.col("band")).alias("at_home")).where("held > 1 and at_home > 0")
     own = F.pmod(F.hash("g"), F.col("blocks"))
-    tiles = (met.join(blocks, "centre").withColumn("own", own)
+    tiles = (places.join(blocks, ["centre", "band"]).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("g", F.xxhash64("centre", F.least("own", "other"), F.greatest("own", "other")).alias("tile")))
-    return tiles.join(groups, "g")
+             .select("g", F.xxhash64("centre", "band", F.least("own", "other"), F.greatest("own", "other")).alias("tile")))
+    return tiles.join(met.drop("centres"), "g")
 
 
 def surviving(tiles: DataFrame, percent: int) -> DataFrame:
@@ -204,7 +209,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     signed = write_table(prefixes(docs, words, percent), new_output_dir(spark, "prefixes"))
     sets, groups = prefix_groups(signed)
-    near = write_table(members(surviving(prefix_tiles(groups), percent), groups, sets), new_output_dir(spark, "near"))
+    near = write_table(members(surviving(prefix_tiles(groups, percent), percent), groups, sets), new_output_dir(spark, "near"))
     links = tile_links(near.join(likely_among(docs.withColumnRenamed("doc_id", "c"), near, "c"), "c"), words, percent)
 
     found = sets.join(components(links).withColumnRenamed("node", "c"), "c", "left") \

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from itinera.llm import bpe, exact_copies, language, mixture, near_copies, surrogates
+from itinera.llm import bpe, exact_copies, language, mixture, near_copies, shingles, surrogates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Made-up texts: null, empty, blanks only, copies apart from white space, ties, accents, one very long word.
@@ -84,7 +84,7 @@ def test_near_copies_equal_brute_force(docs, words):
 
 def test_text_without_many_of_its_sketched_words_is_still_linked(spark):
     words = [f"w{i}" for i in range(200)]
-    low = sorted(words, key=lambda w: near_copies.shingle_sets([w.encode()], 1)[0][0])
+    low = sorted(words, key=lambda w: shingles.shingle_sets([w.encode()], 1)[0][0])
     rest = [w for w in words if w not in low[:18]]  # 14 of the 32 smallest hashes and 91 % of all are left
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(rest))], "doc_id long, text string")
     assert {r["component_id"] for r in near_copies.near_copy_groups(docs, 1).collect()} == {1}
