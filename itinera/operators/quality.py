@@ -96,11 +96,8 @@ def tv_complements(real: DataFrame, synthetic: DataFrame, cols: Sequence[str]) -
 
 def quality_report(real: DataFrame, synthetic: DataFrame, numeric: Sequence[str],
                    categorical: Sequence[str]) -> DataFrame:
-    """Column-by-column similarity of a synthetic table to a real one (0..1),
-    plus an 'overall' row with the mean score."""
+    """Column-by-column similarity of a synthetic table to a real one (0..1)."""
     out = tv_complements(real, synthetic, categorical)
     for c in numeric:
         out = out.unionByName(ks_complement(real, synthetic, c))
-    overall = out.agg(F.avg("score").alias("score")).select(
-        F.lit("overall").alias("column_name"), F.lit("mean").alias("metric"), "score")
-    return out.unionByName(overall)
+    return out

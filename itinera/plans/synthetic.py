@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from itinera.operators.quality import quality_report, sequence_violations
 from itinera.operators.stats import rolling_mean
+from itinera.operators.trends import pair_trends
 from itinera.plans.cohort import DERMA, GASTRO, RESPI
 from itinera.plans.panel import filled_panels, load_panel
-from itinera.session import use_utc
+from itinera.session import new_output_dir, use_utc
 from itinera.sources.raw import read_table
+from itinera.sources.sinks import write_table
 
 CONTEXT = ["age", "gender", "country_clean", "health_chronic", "smoking_status", "travel_purpose"]
 SEQ_FLAGS = ["gastro_any", "respi_any", "skin_any", "body_any", "joint_any"]
@@ -87,24 +89,33 @@ def sequence_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_violations(read_table(spark, folder, "synthetic_days"), "seq_id", "day", CONTEXT)
 
 
+def with_sequence_figures(days: DataFrame) -> DataFrame:
+    lengths = days.groupBy("seq_id").agg(F.count(F.lit(1)).alias("sequence_length"))
+    return days.join(lengths, "seq_id").withColumn("weekday", F.dayofweek("day"))
+
+
+def quality_summary(real: DataFrame, synthetic: DataFrame) -> DataFrame:
+    """Score of each column, the mean score of all pairs of columns, and the mean of both kinds."""
+    spark = real.sparkSession
+    columns = quality_report(with_sequence_figures(real), with_sequence_figures(synthetic), ["age", "sequence_length"],
+                             ["gender", "country_clean", "health_chronic", "smoking_status", "travel_purpose",
+                              "weekday", *SEQ_FLAGS])
+    trends = pair_trends(real, synthetic, ["day", *CONTEXT, *SEQ_FLAGS], ["age", "day"]).agg(F.avg("score").alias("score"))
+    scores = write_table(columns.unionByName(trends.select(
+        F.lit("all pairs").alias("column_name"), F.lit("pair_trends").alias("metric"), "score")),
+        new_output_dir(spark, "quality-scores"))
+    is_pair = F.col("metric") == "pair_trends"
+    overall = scores.agg(((F.avg(F.when(~is_pair, F.col("score"))) + F.avg(F.when(is_pair, F.col("score")))) / 2)
+                         .alias("score"))
+    return scores.unionByName(overall.select(F.lit("overall").alias("column_name"), F.lit("mean").alias("metric"), "score"))
+
+
 def synthetic_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Similarity of the synthetic sequences to the real presynthesis table:
-    KS complement for age, total-variation complement for the categories and
-    flags, sequence length and day-of-week, and their mean."""
-    from itinera.session import new_output_dir
-    from itinera.sources.sinks import write_table
+    """Similarity of the synthetic sequences to the real presynthesis table, by column, by pairs and overall."""
     use_utc(spark)
     # The real table feeds several comparisons: store it once.
     real = write_table(load_presynthesis(spark, folder), new_output_dir(spark, "presynthesis"))
-    syn = read_table(spark, folder, "synthetic_days")
-
-    def with_extras(df):
-        lengths = df.groupBy("seq_id").agg(F.count(F.lit(1)).alias("sequence_length"))
-        return df.join(lengths, "seq_id").withColumn("weekday", F.dayofweek("day"))
-    real_x, syn_x = with_extras(real), with_extras(syn)
-    return quality_report(real_x, syn_x, ["age", "sequence_length"],
-                          ["gender", "country_clean", "health_chronic", "smoking_status", "travel_purpose",
-                           "weekday", *SEQ_FLAGS])
+    return quality_summary(real, read_table(spark, folder, "synthetic_days"))
 
 
 # ---------------------------------------------------------------- SQL statements of the same results
