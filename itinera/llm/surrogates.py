@@ -68,8 +68,9 @@ ADDRESS = rf"(?:(?:{'|'.join(MALE + FEMALE + EITHER)})\.? )"
 # Grouped by the first letter, so a word is compared with few names.
 GIVEN = "(?:" + "|".join(f"{first}(?:{'|'.join(n[1:] for n in same)})" for first, same in
                          groupby(sorted(MEN + WOMEN), lambda n: n[0])) + r")(?:-\p{Lu}\p{L}++)?"
-NAMES = (rf"{START}(?=\p{{Lu}})(?:{ADDRESS}*+(?:{GIVEN} )+{INITIALS}{BETWEEN}{PART}"
-         rf"|{ADDRESS}++{INITIALS}{BETWEEN}{PART}(?: {INITIALS}{BETWEEN}{PART})?)")
+# Names and forms of address in a row are bounded: matching recurses for each, and a text may repeat one without end.
+NAMES = (rf"{START}(?=\p{{Lu}})(?:{ADDRESS}{{0,4}}+(?:{GIVEN} ){{1,8}}{INITIALS}{BETWEEN}{PART}"
+         rf"|{ADDRESS}{{1,4}}+{INITIALS}{BETWEEN}{PART}(?: {INITIALS}{BETWEEN}{PART})?)")
 
 # What else counts as personal or secret, at the start of a word; of patterns that fit at one place the first wins.
 PATTERNS = {
@@ -178,7 +179,7 @@ def wanted(names: Column) -> Column:
     # In falling order a double name comes before its first half.
     parts = F.array_join(F.sort_array(F.array_distinct(names["part"]), asc=False), "|")
     return F.when(F.size(names) > 0, F.concat(
-        F.lit(f"{ANY}|{START}{INITIALS}(?:(?:"), parts, F.lit(f"){END} ?)+(?<! )"))).otherwise(F.lit(ANY))
+        F.lit(f"{ANY}|{START}{INITIALS}(?:(?:"), parts, F.lit(f"){END} ?){{1,8}}(?<! )"))).otherwise(F.lit(ANY))
 
 
 def detected(text: Column, names: Column) -> Column:
