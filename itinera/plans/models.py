@@ -26,6 +26,7 @@ from pyspark.sql.functions import pandas_udf
 
 from itinera.operators import evaluation, resample
 from itinera.operators.attach import attach_row
+from itinera.operators.linear import fourier_features
 from itinera.operators.stats import lump_prop
 from itinera.plans.cohort import indicators, select_cohort
 from itinera.plans.daily import load_clean_answers
@@ -305,24 +306,6 @@ def variable_importance(spark: SparkSession, folder: str) -> DataFrame:
     return df.groupBy("predictor").agg(F.sum("importance").alias("importance"))
 
 
-def final_test_metric(spark: SparkSession, folder: str) -> DataFrame:
-    """Best configuration refitted on all training rows; accuracy and AUC on test rows."""
-    use_utc(spark)
-    rows = stored_split(spark, folder)
-    train, test = rows.where(F.col("set") == "train"), rows.where(F.col("set") == "test")
-    best = None
-    for name in ("boosted_trees", "random_forest", "logistic_regression"):
-        model, table = cross_validate(train, name, normalize=(name == "logistic_regression"))
-        score = max(model.avgMetrics)
-        if best is None or score > best[0]:
-            best = (score, name, model)
-    score, name, model = best
-    s = scored(model.bestModel, test)
-    acc = evaluation.confusion(s, OUTCOME, "predicted").select("accuracy")
-    auc = evaluation.auc_by(evaluation.score_counts(s, OUTCOME, "score"))
-    return attach_row(acc, auc).select(F.lit(name).alias("model"), F.lit(score).alias("cv_auc"), "accuracy", "auc")
-
-
 # ---------------------------------------------------------------- resampled fits
 
 def _fit_auc(estimator, train: DataFrame, test: DataFrame) -> float:
@@ -526,16 +509,10 @@ def random_fourier_features(df: DataFrame, n_in: int, dim: int = 100, gamma: flo
     """Map vectors to ``dim`` random Fourier features approximating an RBF
     kernel exp(-gamma |x - y|^2): z = sqrt(2/dim) cos(W x + b), W ~ N(0, 2 gamma).
 
-    The (dim x n_in) projection is drawn from ``seed`` on the driver (small,
+    The (dim x n_in) projection is drawn from ``seed`` in each task (small,
     fixed size) and applied per Arrow batch with numpy in a Pandas UDF."""
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(dim, n_in))
-    b = rng.uniform(0.0, 2.0 * np.pi, size=dim)
-    scale = np.sqrt(2.0 / dim)
-
     @pandas_udf("array<double>")
     def project(x: pd.Series) -> pd.Series:
-        m = np.vstack(x.to_numpy()) if len(x) else np.zeros((0, n_in))
-        z = scale * np.cos(m @ w.T + b)
-        return pd.Series(list(z))
+        rows = np.vstack(x.to_numpy()) if len(x) else np.zeros((0, n_in))
+        return pd.Series(list(fourier_features(rows, gamma, dim, seed)))
     return df.withColumn(output_col, array_to_vector(project(vector_to_array(input_col))))
