@@ -143,3 +143,16 @@ def travel_purpose(c: Column | str) -> Column:
     coded = recode(col, PURPOSE_CODES)
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(
         F.coalesce(coded, recode_first(col, PURPOSE_TEXT_RULES)))
+
+
+def severity_score(c: Column | str) -> Column:
+    """Severity of a symptom, 0 to 5, from any of the ways that the app has coded it.
+
+    Older answers only tell whether there was a symptom ('true', 'false' or a
+    text after 'TRUE:'), which counts as 1 or 0, and so does an empty answer
+    as 0.  Null for anything else.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    number = to_double(col)
+    return F.when(col.isNull() | col.isin("", "false"), 0).when((col == "true") | col.contains("TRUE:"), 1) \
+        .when(number.isin(0, 1, 2, 3, 4, 5), number.cast("int"))

@@ -198,11 +198,11 @@ def _binary_sql(c: str) -> str:
     return f"CASE WHEN {c} IS NULL THEN NULL WHEN {c} IN ('None', 'none', 'No') THEN 0 ELSE 1 END"
 
 
-def _any_sql(cols: list[str]) -> str:
+def any_sql(cols: list[str]) -> str:
     return " OR ".join(f"coalesce({_binary_sql(c)} = 1, FALSE)" for c in cols)
 
 
-def _cohort_rows_sql() -> str:
+def cohort_rows_sql() -> str:
     from itinera.plans.daily import clean_daily_sql
     from itinera.plans.registrations import CLEAN_REGISTRATIONS_SQL
     symptoms = ", ".join(f"a.{c}" for c in ANY_SYMPTOM)
@@ -241,23 +241,23 @@ cohort AS (
 ),
 indicators AS (
     SELECT trip_id, travel_purpose, continent_clean, country_clean, gender,
-           count(*) FILTER (WHERE {_any_sql(ANY_SYMPTOM)}) AS overall,
-           {", ".join(f"count(*) FILTER (WHERE {_any_sql(cols)}) AS {g}" for g, cols in GROUPS.items())},
+           count(*) FILTER (WHERE {any_sql(ANY_SYMPTOM)}) AS overall,
+           {", ".join(f"count(*) FILTER (WHERE {any_sql(cols)}) AS {g}" for g, cols in GROUPS.items())},
            {", ".join(f"count(*) FILTER (WHERE {_binary_sql(c)} = 1) AS {c}" for c in SYMPTOMS)},
            count(*) AS survey_day
     FROM cohort GROUP BY trip_id, travel_purpose, continent_clean, country_clean, gender
 )"""
 
 
-COHORT_SELECT_SQL = _cohort_rows_sql() + """
+COHORT_SELECT_SQL = cohort_rows_sql() + """
 SELECT trip_id, finished, age, travel_duration, travel_purpose FROM cohort
 """
 
-SYMPTOM_INDICATORS_SQL = _cohort_rows_sql() + """
+SYMPTOM_INDICATORS_SQL = cohort_rows_sql() + """
 SELECT * FROM indicators
 """
 
-_COUNTRY_RATES_ROWS = _cohort_rows_sql() + """,
+_COUNTRY_RATES_ROWS = cohort_rows_sql() + """,
 rates AS (
     SELECT country_clean,
            100.0 * avg((gastrointestinal > 0)::DOUBLE) AS gastrointestinal_percentage,
@@ -281,7 +281,7 @@ COUNTRY_SYMPTOM_RATES_SQL = _COUNTRY_RATES_ROWS + """
 SELECT * FROM wide
 """
 
-PURPOSE_SHARES_SQL = _cohort_rows_sql() + """,
+PURPOSE_SHARES_SQL = cohort_rows_sql() + """,
 counts AS (SELECT continent_clean, travel_purpose, count(*) AS n FROM indicators GROUP BY continent_clean, travel_purpose)
 SELECT continent_clean, travel_purpose, n,
        100.0 * n / sum(n) OVER (PARTITION BY continent_clean) AS share_in_continent,
@@ -289,7 +289,7 @@ SELECT continent_clean, travel_purpose, n,
 FROM counts
 """
 
-LUMP_RARE_PURPOSES_SQL = _cohort_rows_sql() + """,
+LUMP_RARE_PURPOSES_SQL = cohort_rows_sql() + """,
 counts AS (SELECT travel_purpose, count(*) AS n FROM indicators WHERE travel_purpose IS NOT NULL GROUP BY 1)
 SELECT i.trip_id,
        CASE WHEN i.travel_purpose IS NULL THEN NULL WHEN c.n >= 10 THEN i.travel_purpose ELSE 'Other' END

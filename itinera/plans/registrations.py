@@ -46,8 +46,8 @@ def with_country(df: DataFrame, countries: DataFrame, code: str = "country_iso2c
     return joined.withColumn("continent_clean", F.coalesce(region, folded)).drop("_iso2", "_continent")
 
 
-def parse_registrations(raw: DataFrame) -> DataFrame:
-    """Typed and labelled registration rows (no dedup, no exclusion)."""
+def parse_registrations(raw: DataFrame, *also: Column) -> DataFrame:
+    """Typed and labelled registration rows (no dedup, no exclusion), with the columns in ``also``."""
     return raw.select(
         F.col("id").alias("trip_id"),
         F.col("user_id"),
@@ -62,6 +62,7 @@ def parse_registrations(raw: DataFrame) -> DataFrame:
         chronic_label(CHRONIC_COLUMNS).alias("health_chronic"),
         codes.to_double("latitude").alias("latitude"),
         codes.to_double("longitude").alias("longitude"),
+        *also,
     )
 
 
