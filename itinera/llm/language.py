@@ -182,6 +182,46 @@ def learn(docs: DataFrame) -> ByteNetwork | None:
     return train(windows, labels, languages) if len(windows) else None
 
 
+def disguised(windows: np.ndarray, seed: int = 7) -> np.ndarray:
+    """Copies of ``windows``, each with its letters exchanged by a random key of its own.
+
+    They look like text in a language that nobody has seen: words keep their
+    lengths and repetitions, but not their spelling.  Bytes of other scripts
+    and accents are exchanged among themselves.
+    """
+    rng = np.random.default_rng(seed)
+    out = FOLD[windows]
+    for low, high in ((97, 123), (128, 192), (192, 256)):
+        keys = rng.random((len(out), high - low)).argsort(axis=1).astype(np.uint8) + low
+        row, place = np.nonzero((out >= low) & (out < high))
+        out[row, place] = keys[row, out[row, place] - low]
+    return out
+
+
+def learn_with_strangers(docs: DataFrame) -> ByteNetwork | None:
+    """As ``learn``, with disguised text as one more language, ``UNKNOWN``, the last."""
+    windows, labels, languages = labelled_windows(docs)
+    if not len(windows):
+        return None
+    return train(np.concatenate([windows, disguised(windows)]),
+                 np.concatenate([labels, np.full(len(labels), len(languages))]), [*languages, UNKNOWN])
+
+
+def strangeness(text: Column, network: ByteNetwork) -> Column:
+    """Probability, 0 to 1, that a whole text is in none of the languages; short texts tell less and get less."""
+    @F.arrow_udf("double")
+    def measure(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            found = [np.zeros(0)]
+            for a, b in pieces(texts):
+                part = [t or b"" for t in texts[a:b].cast(pa.binary()).to_pylist()]
+                sizes = np.array([len(t) for t in part])
+                found.append(network.predict(part)[:, -1] * sizes / (sizes + WINDOW))
+            yield pa.array(np.concatenate(found), pa.float64())
+
+    return measure(text)
+
+
 def language_of(text: Column, network: ByteNetwork | None) -> Column:
     """Struct of ``lang`` and ``score`` (0 to 1) for each whole text.
 
@@ -207,20 +247,21 @@ def language_of(text: Column, network: ByteNetwork | None) -> Column:
     return F.when(readable, identify(F.when(readable, text))).otherwise(unknown)
 
 
-def reject_unreadable(docs: DataFrame, least_score: float = 0.25) -> DataFrame:
+def reject_unreadable(docs: DataFrame, most: float = 0.8) -> DataFrame:
     """``docs`` without documents that are in none of the languages learned from their own labels.
 
-    Rejected are texts without a letter and texts whose best language gets
-    less than ``least_score`` of the probability.  A text may mix languages,
-    which then share the probability; of up to four, one has a quarter or
-    more, so such texts stay.  If no row is labelled, only texts without a
-    letter go.
+    Rejected are texts without a letter and texts whose ``strangeness`` is
+    above ``most``.  It doesn't depend on how many languages there are, and
+    texts that mix them stay.  So do texts of less than about 250 bytes, and
+    many in a language that is spelt much like a learned one.  If no row is
+    labelled, only texts without a letter go.
     """
-    network = learn(docs)
+    readable = docs.where(F.col("text").rlike(r"\p{L}"))
+    network = learn_with_strangers(docs)
     if network is None:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.select(F.struct("*").alias("row")).withColumn("found", language_of(F.col("row.text"), network))
-    return found.where(F.col("found.score") >= least_score).select("row.*")
+        return readable
+    found = readable.select(F.struct("*").alias("row")).withColumn("strange", strangeness(F.col("row.text"), network))
+    return found.where(F.col("strange") <= most).select("row.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
