@@ -187,7 +187,8 @@ def disguised(windows: np.ndarray, seed: int = 7) -> np.ndarray:
 
     They look like text in a language that nobody has seen: words keep their
     lengths and repetitions, but not their spelling.  Bytes of other scripts
-    and accents are exchanged among themselves.
+    and accents are exchanged among themselves.  In every fourth copy letters
+    become such bytes, as in a script that the samples don't hold.
     """
     rng = np.random.default_rng(seed)
     out = FOLD[windows]
@@ -195,6 +196,10 @@ def disguised(windows: np.ndarray, seed: int = 7) -> np.ndarray:
         keys = rng.random((len(out), high - low)).argsort(axis=1).astype(np.uint8) + low
         row, place = np.nonzero((out >= low) & (out < high))
         out[row, place] = keys[row, out[row, place] - low]
+    foreign = out[::4]
+    keys = rng.integers(128, 256, (len(foreign), 26), dtype=np.uint8)
+    row, place = np.nonzero((foreign >= 97) & (foreign < 123))
+    foreign[row, place] = keys[row, foreign[row, place] - 97]
     return out
 
 
