@@ -6,8 +6,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from itinera.operators import evaluation, resample
+from itinera.plans import models
 
 
 def scored_rows(seed: int, n: int):
@@ -96,3 +98,15 @@ def test_balance_classes_reaches_majority_size(scored):
     assert sizes["Yes"] == sizes["No"] == majority
     originals = [r for r in out if r["copy"] == 0]
     assert len(originals) == len(rows)
+
+
+def test_resampled_trees_keep_no_copies_of_the_rows(spark, monkeypatch):
+    rows = spark.createDataFrame(
+        [(f"t{i:03d}", "Yes" if i % 3 else "No", float(i % 3 > 0), Vectors.dense([float(i % 7), float(i % 3)]))
+         for i in range(90)], ["trip_id", "overall", "label", "encoded"])
+    kept = []
+    monkeypatch.setattr(models, "stored_split", lambda *_: rows)
+    monkeypatch.setattr(type(rows), "persist", lambda df, *_: kept.append(df.count()) or df)
+    result = models.cart_bootstrap_auc(spark, "", reps=3).first()
+    assert result["replicates"] == 3 and result["mean_auc"] == 1.0
+    assert not kept
