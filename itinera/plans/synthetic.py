@@ -51,7 +51,7 @@ def presynthesis(filled_gps: DataFrame, min_age: float = 18) -> DataFrame:
 
 
 def load_presynthesis(spark: SparkSession, folder: str) -> DataFrame:
-    gps, _ = filled_panels(load_panel(spark, folder))
+    gps, _ = filled_panels(load_panel(spark, folder), ["air_quality_main"], CONTEXT)
     return presynthesis(gps)
 
 
