@@ -110,3 +110,15 @@ def test_resampled_trees_keep_no_copies_of_the_rows(spark, monkeypatch):
     result = models.cart_bootstrap_auc(spark, "", reps=3).first()
     assert result["replicates"] == 3 and result["mean_auc"] == 1.0
     assert not kept
+
+
+def test_screen_takes_thousands_of_levels(spark):
+    """30,000 levels would need a matrix of 7 GB; rows are made up for the test."""
+    rows = spark.range(30000).selectExpr(
+        "'Trip ' || id AS trip_number", "CASE WHEN id % 2 = 0 THEN 'Female' ELSE 'Male' END AS gender",
+        "'Asia' AS continent_clean", "id % 50 AS age", "2 * (id % 50) AS travel_duration")
+    got = models.screened(rows, ["gender", "continent_clean"], ["travel_duration", "age"], "trip_number")
+    assert got.count() == 30000 + 5
+    assert {tuple(r) for r in got.where("NOT kept").collect()} == {
+        ("age", False, "correlated_with:travel_duration"), ("gender_Male", False, "correlated_with:gender_Female"),
+        ("continent_clean_Asia", False, "zero_variance")}
