@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from itinera.operators.rules import apply_rules
 
 START = datetime(2024, 1, 1)
@@ -32,3 +34,18 @@ def test_highest_matching_rule_wins(spark):
         spark.createDataFrame([(n, u, text(a), text(b), t) for n, u, a, b, t in rules],
                               "rule_no long, user_id string, t_from string, t_to string, new_trip_id string")).collect()
     assert len(got) == len(want) and {r["id"]: r["trip_id"] for r in got} == want
+
+
+def test_rows_of_one_user_stay_spread_over_tasks(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        rows = spark.range(0, 4_000, numPartitions=4).selectExpr(
+            "id", "'u1' AS user_id", "'old' AS trip_id", "timestamp'2024-01-01' + make_interval(0, 0, 0, 0, id) AS finished")
+        rules = spark.createDataFrame([(1, "u1", None, "2024-01-20", "new")],
+                                      "rule_no long, user_id string, t_from string, t_to string, new_trip_id string")
+        sizes = apply_rules(rows, rules).groupBy(F.spark_partition_id()).count().collect()
+        assert [r["count"] for r in sizes] == [1_000] * 4
+    finally:
+        spark.conf.set(threshold, before)
