@@ -90,8 +90,14 @@ def sequence_contract_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_sequence_figures(days: DataFrame) -> DataFrame:
-    lengths = days.groupBy("seq_id").agg(F.count(F.lit(1)).alias("sequence_length"))
-    return days.join(lengths, "seq_id").withColumn("weekday", F.dayofweek("day"))
+    """Days of known sequences with their weekday and the sequence's number of days.
+
+    The days are counted where they are gathered: a table of all sequences may
+    look small enough to be sent to every task, and would then fill the driver.
+    """
+    length = F.count(F.lit(1)).over(Window.partitionBy("seq_id"))
+    return days.where(F.col("seq_id").isNotNull()).withColumn("sequence_length", length) \
+        .withColumn("weekday", F.dayofweek("day"))
 
 
 def quality_summary(real: DataFrame, synthetic: DataFrame) -> DataFrame:

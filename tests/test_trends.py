@@ -73,3 +73,12 @@ def test_quality_of_equal_sequences_is_one(spark):
     table = spark.createDataFrame(days, f"seq_id string, day date, age double, {names}")
     got = {r["column_name"]: r["score"] for r in synthetic.quality_summary(table, table).collect()}
     assert {"age", "weekday", "all pairs", "overall"} <= set(got) and all(v == pytest.approx(1) for v in got.values())
+
+
+def test_sequence_lengths_need_no_table_of_all_sequences(spark):
+    days = spark.sql("SELECT * FROM VALUES ('a', DATE'2024-05-01'), ('a', DATE'2024-05-02'), ('b', DATE'2024-05-05'), "
+                     "(NULL, DATE'2024-05-05') AS t(seq_id, day)")
+    found = synthetic.with_sequence_figures(days)
+    assert sorted(map(tuple, found.select("seq_id", "sequence_length", "weekday").collect())) == [
+        ("a", 2, 4), ("a", 2, 5), ("b", 1, 1)]
+    assert "Join" not in found._jdf.queryExecution().toString()
