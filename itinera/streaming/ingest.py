@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from itinera.functions.dates import utc_day
 from itinera.operators.dedup import first_per_key
 from itinera.plans.daily import FLAGS, clean_answers
+from itinera.session import plan_for_wide_rows
 
 ANSWER_COLUMNS = ["trip_id", "user_id", "finished", "response_id", *FLAGS]
 COUNT_COLUMNS = ["day", "answers", *FLAGS]
@@ -103,7 +104,7 @@ def ingest_daily_answers(spark: SparkSession, source: str, schema: StructType, r
     """Start the ingestion stream from ``source`` (Parquet files of the daily
     export, searched recursively).  With ``available_now`` it processes
     what is there in batches of ``files_per_batch`` files and stops."""
-    stream = spark.readStream.schema(schema) \
+    stream = plan_for_wide_rows(spark).readStream.schema(schema) \
         .option("maxFilesPerTrigger", files_per_batch) \
         .option("recursiveFileLookup", "true") \
         .parquet(source)
